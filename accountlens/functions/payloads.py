@@ -40,12 +40,15 @@ def elements(v: Column) -> Column:
 
 
 def array_length(v: Column) -> Column:
-    return F.size(elements(v))
+    """Number of elements of a JSON array; NULL when the value is absent or not an array."""
+    items = elements(v)
+    return F.when(items.isNotNull(), F.size(items))
 
 
 def key_count(v: Column) -> Column:
     """Number of keys of a JSON object; NULL when the value is not an object."""
-    return F.when(is_object(v), F.size(F.try_variant_get(v, "$", "map<string,variant>")))
+    keys = F.try_variant_get(v, "$", "map<string,variant>")
+    return F.when(is_object(v) & keys.isNotNull(), F.size(keys))
 
 
 def is_number(v: Column) -> Column:
