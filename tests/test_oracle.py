@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from accountlens.plans import history
-from accountlens.plans.sql import load
-from conftest import assert_same
+from accountlens.plans.sql import load, names
+from conftest import assert_same, data_dir
+from jobs import JOBS
 
-JOBS = {
-    "session_summary": history.session_summary,
-    "session_summary_nullable": history.session_summary_nullable,
-}
 
+def test_every_statement_has_a_job():
+    assert set(names()) <= set(JOBS)
 
-@pytest.mark.parametrize("name", sorted(JOBS))
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_job_matches_sql(spark, name, scale):
-    from conftest import data_dir
 
+@pytest.mark.parametrize("name", names())
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_job_matches_statement(spark, name, scale):
     tables = data_dir(scale)
     assert_same(JOBS[name](spark, tables), tables, load(name))
