@@ -1,6 +1,7 @@
 """Attempts: one record per listed input, combining identification, lookups and values.
 
-Plan shape: the replies are reduced to one row per (run, request key) by a single
+Plan shape: vanity replies are reduced on their own (they are few and needed first);
+the lookup replies are reduced to one row per (run, request key) by a single
 aggregation; the looked-up keys are the distinct (run, account id) pairs; bodies are
 parsed and decoded once per key; the inputs then take the decoded scalars with one
 equi-join on (run, account id). Only scalars cross that last shuffle, and a hot account
@@ -17,7 +18,16 @@ from pyspark.sql import functions as F
 from accountlens.functions import payloads as J
 from accountlens.operators import decode as D
 from accountlens.operators.identify import identify, resolve_vanity, with_account_id
-from accountlens.schemas import ERROR_BAD_PAYLOAD, ERROR_CONSTRAINT, ERROR_NO_ID, ERROR_NO_PLAYER, GAME_PRICE, ITEM_PRICE
+from accountlens.schemas import (
+    ERROR_BAD_PAYLOAD,
+    ERROR_CONSTRAINT,
+    ERROR_NO_ID,
+    ERROR_NO_PLAYER,
+    GAME_PRICE,
+    ITEM_PRICE,
+    LOOKUP_ENDPOINTS,
+    VANITY_ENDPOINT,
+)
 from accountlens.sources.landed import distinct_accounts, replies_by_key
 
 ATTEMPT_COLUMNS = [
@@ -31,10 +41,13 @@ LOOKUP_COLUMNS = [
 ]
 
 
-def identified_inputs(accounts: DataFrame, replies: DataFrame) -> DataFrame:
-    """Distinct inputs with ``kind``, ``account_key`` and the resolved ``account_id``."""
+def identified_inputs(accounts: DataFrame, vanity_replies: DataFrame) -> DataFrame:
+    """Distinct inputs with ``kind``, ``account_key`` and the resolved ``account_id``.
+
+    ``vanity_replies`` is ``replies_by_key`` output with at least the vanity endpoint.
+    """
     identified = identify(distinct_accounts(accounts))
-    return with_account_id(identified, resolve_vanity(identified, replies))
+    return with_account_id(identified, resolve_vanity(identified, vanity_replies))
 
 
 def lookup_keys(inputs: DataFrame) -> DataFrame:
@@ -87,9 +100,8 @@ def build_attempts(
     The first failure wins: no id, no player, bad games payload, then over-long values.
     Failed attempts carry only their input and time.
     """
-    replies = replies_by_key(responses)
-    inputs = identified_inputs(accounts, replies)
-    found = lookups(lookup_keys(inputs), replies, game_price, item_price)
+    inputs = identified_inputs(accounts, replies_by_key(responses, (VANITY_ENDPOINT,)))
+    found = lookups(lookup_keys(inputs), replies_by_key(responses, LOOKUP_ENDPOINTS), game_price, item_price)
     joined = inputs.join(
         found.withColumnRenamed("steam_id", "account_id"), ["session_id", "account_id"], "left"
     )

@@ -21,6 +21,10 @@ SUMMARY_COLUMNS = [
     "total_inventory_value", "grand_total_value",
 ]
 
+# log2 of the HLL sketch's bucket count: 4096 buckets, about 1.6% relative error, and exact
+# counting (list mode) while a run has only a few hundred distinct countries.
+COUNTRY_SKETCH_LG_K = 12
+
 _MEASURES = ["total_games", "avg_level", "total_library_value", "total_inventory_value", "grand_total_value"]
 
 
@@ -29,7 +33,9 @@ def run_measures(snapshots: DataFrame, profiles: DataFrame, approximate_countrie
     countries = profiles.select(F.col("id").alias("profile_id"), "country")
     rows = snapshots.join(countries, "profile_id", "left")
     country_count = (
-        F.approx_count_distinct("country", 0.01) if approximate_countries else F.count_distinct("country")
+        F.hll_sketch_estimate(F.hll_sketch_agg("country", COUNTRY_SKETCH_LG_K))
+        if approximate_countries
+        else F.count_distinct("country")
     )
     return rows.groupBy("session_id").agg(
         country_count.alias("countries_count"),

@@ -31,10 +31,11 @@ def session_summary_nullable(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The run summary with a HyperLogLog++ country count (1% relative error).
+    """The run summary with a HyperLogLog sketch count of countries (about 1.6% error).
 
     The exact distinct count needs an extra aggregation level keyed by (run, country);
-    the sketch keeps a fixed-size buffer per run in a single hash aggregation.
+    the sketch is one mergeable buffer per run, combined map-side in a single
+    aggregation, and stays compact however many rows a run has.
     """
     return _summary(Tables(spark, tables_dir), approximate_countries=True)
 

@@ -83,6 +83,23 @@ def manifested_attempts(
     return A.build_attempts(accounts, responses, game_price, item_price)
 
 
+def written_attempts(
+    spark: SparkSession,
+    t: Tables,
+    runs: DataFrame,
+    out_dir: str,
+    game_price: str | Decimal = GAME_PRICE,
+    item_price: str | Decimal = ITEM_PRICE,
+) -> DataFrame:
+    """Build the attempts of ``runs`` once, write them split by run and read them back.
+
+    Every later step reads the written attempts, so the replies are decoded once and a
+    lost executor recomputes from the written files, not from the raw replies.
+    """
+    sinks.write_by_run(manifested_attempts(t, runs, game_price, item_price), out_dir, "attempts", "session_id", ATTEMPTS)
+    return sinks.read_written(spark, out_dir, "attempts", ATTEMPTS)
+
+
 def default_run_time(runs: DataFrame) -> Column:
     """The time an ingest stamps on changed rows: the latest landing time of its runs."""
     return runs.agg(F.max("landed_at")).scalar()
@@ -109,8 +126,7 @@ def ingest(
     runs = landed_runs(t) if runs is None else runs
     run_time = default_run_time(runs) if run_time is None else run_time
 
-    sinks.write_by_run(manifested_attempts(t, runs, game_price, item_price), out_dir, "attempts", "session_id", ATTEMPTS)
-    attempts = sinks.read_written(spark, out_dir, "attempts", ATTEMPTS)
+    attempts = written_attempts(spark, t, runs, out_dir, game_price, item_price)
     sinks.write_by_run(A.failures(attempts), out_dir, "quarantine", "session_id", QUARANTINE)
 
     successes = A.successes(attempts)

@@ -13,7 +13,7 @@ from accountlens.operators import attempts as A
 from accountlens.operators import reports as R
 from accountlens.operators.identify import identify, resolve_vanity
 from accountlens.operators.maintain import snapshot_defaults, with_defaults
-from accountlens.schemas import GAME_PRICE, ITEM_PRICE
+from accountlens.schemas import GAME_PRICE, ITEM_PRICE, LOOKUP_ENDPOINTS, VANITY_ENDPOINT
 from accountlens.sources.landed import distinct_accounts, latest_responses, replies_by_key
 from accountlens.sources.tables import Tables
 
@@ -40,14 +40,13 @@ def resolve_vanity_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vanity name listed in a run with its resolved account id, or ''."""
     t = Tables(spark, tables_dir)
     identified = identify(distinct_accounts(t.accounts))
-    return resolve_vanity(identified, replies_by_key(t.responses, ("vanity",)))
+    return resolve_vanity(identified, replies_by_key(t.responses, (VANITY_ENDPOINT,)))
 
 
 def _lookups(spark: SparkSession, tables_dir: str, game_price=GAME_PRICE, item_price=ITEM_PRICE) -> DataFrame:
     t = Tables(spark, tables_dir)
-    replies = replies_by_key(t.responses)
-    keys = A.lookup_keys(A.identified_inputs(t.accounts, replies))
-    return A.lookups(keys, replies, game_price, item_price)
+    keys = A.lookup_keys(A.identified_inputs(t.accounts, replies_by_key(t.responses, (VANITY_ENDPOINT,))))
+    return A.lookups(keys, replies_by_key(t.responses, LOOKUP_ENDPOINTS), game_price, item_price)
 
 
 def player_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

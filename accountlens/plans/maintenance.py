@@ -10,7 +10,7 @@ from accountlens.functions.numbers import money_total
 from accountlens.operators import attempts as A
 from accountlens.operators import maintain as M
 from accountlens.operators import summary as S
-from accountlens.plans.ingest import landed_runs, manifested_attempts
+from accountlens.plans.ingest import landed_runs, manifested_attempts, written_attempts
 from accountlens.schemas import PARSE_SESSIONS, PROFILE_SNAPSHOTS, STORED_TABLES, TABLES
 from accountlens.sources import sinks
 from accountlens.sources.tables import Tables, read_table, table_exists, table_path
@@ -54,12 +54,12 @@ def upsert_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots after the successful attempts of the manifested runs.
 
-    The profiles after the upsert are written once and read back, so the snapshot step
-    reads fixed ids instead of recomputing the upsert.
+    The attempts and the profiles after the upsert are each written once and read back,
+    so the snapshot step reads fixed ids instead of recomputing the upsert.
     """
     t = Tables(spark, tables_dir)
-    successes = A.successes(manifested_attempts(t, landed_runs(t)))
     folder = scratch_location(spark, "upsert")
+    successes = A.successes(written_attempts(spark, t, landed_runs(t), folder))
     sinks.write_table(M.upsert_profiles(t.profiles, successes), folder, "profiles", TABLES["profiles"])
     profiles_after = sinks.read_written(spark, folder, "profiles", TABLES["profiles"])
     return M.upsert_snapshots(t.profile_snapshots, profiles_after, successes)

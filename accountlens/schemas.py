@@ -136,8 +136,11 @@ ERROR_NO_PLAYER = "no_player"
 ERROR_BAD_PAYLOAD = "bad_payload"
 ERROR_CONSTRAINT = "constraint"
 
-# API endpoints whose replies are landed.
-ENDPOINTS = ("vanity", "summary", "level", "games", "inventory")
+# API endpoints whose replies are landed: the vanity-name resolution, and the four
+# per-account lookups.
+VANITY_ENDPOINT = "vanity"
+LOOKUP_ENDPOINTS = ("summary", "level", "games", "inventory")
+ENDPOINTS = (VANITY_ENDPOINT, *LOOKUP_ENDPOINTS)
 
 # Default unit prices of the valuation, in dollars.
 GAME_PRICE = "10.00"

@@ -15,8 +15,13 @@ from accountlens.schemas import ENDPOINTS
 
 
 def distinct_accounts(accounts: DataFrame) -> DataFrame:
-    """One row per listed input; rows equal in (session_id, input_pos) are copies."""
-    return accounts.dropDuplicates(["session_id", "input_pos"])
+    """One row per listed input.
+
+    Rows equal in (session_id, input_pos) are copies, so a distinct over the whole row
+    gives one row per key; it runs as a hash aggregation on the row itself, without the
+    sort that picking one row per key would need.
+    """
+    return accounts.select("session_id", "input_pos", "input", "parsed_at").distinct()
 
 
 def reply_order() -> Column:
