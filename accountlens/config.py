@@ -9,6 +9,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,3 +65,10 @@ def scratch_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint folder for one job's output."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/accountlens/{name}-{uuid.uuid4().hex}"
+
+
+def keyed_location(spark: SparkSession, name: str, key: str) -> str:
+    """A folder under the checkpoint folder that is the same for every call with ``key``."""
+    root = checkpoint_root(spark).rstrip("/")
+    digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:16]
+    return f"{root}/accountlens/{name}-{digest}"

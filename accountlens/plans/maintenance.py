@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.config import ensure_utc, scratch_location
+from accountlens.config import ensure_utc, keyed_location, scratch_location
 from accountlens.functions.numbers import money_total
 from accountlens.operators import attempts as A
 from accountlens.operators import maintain as M
@@ -108,11 +108,14 @@ def delete_session(
 def create_tables(spark: SparkSession, tables_dir: str, create_in: str | None = None) -> DataFrame:
     """Create each missing stored table empty, keep present ones, register the summary view.
 
-    Tables are looked up in ``tables_dir`` and then in ``create_in`` (where missing ones
-    are created; by default ``tables_dir`` itself). Returns (table_name, existed, rows).
+    Tables are looked up in ``tables_dir`` and then in ``create_in``, where missing ones
+    are created. Pass ``create_in=tables_dir`` to complete a folder in place; by default
+    they go to a folder under the checkpoint folder that is fixed for ``tables_dir``, so
+    the source folder is only read and a second run finds what the first created.
+    Present tables are never rewritten. Returns (table_name, existed, rows).
     """
     ensure_utc(spark)
-    target = create_in or tables_dir
+    target = create_in or keyed_location(spark, "created-tables", tables_dir)
     rows = []
     for name in STORED_TABLES:
         here = table_path(tables_dir, name)

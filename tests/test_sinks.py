@@ -46,17 +46,34 @@ def test_json_export_round_trip(spark):
     assert _rows(exports.export_sessions_json(spark, source, out)) == _rows(history.session_summary(spark, source))
 
 
+def _partial_source(spark) -> str:
+    """A folder holding three of the stored tables, copied from the smallest test tables."""
+    folder = tempfile.mkdtemp(prefix="accountlens-partial-")
+    for name in ("parse_sessions", "profiles", "profile_snapshots"):
+        read_table(spark, data_dir("sf0.001"), name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
 def test_create_tables_twice(spark):
-    source = data_dir("sf0.001")
+    source = _partial_source(spark)
     target = tempfile.mkdtemp(prefix="accountlens-tables-")
     first = {r["table_name"]: (r["existed"], r["rows"]) for r in maintenance.create_tables(spark, source, target).collect()}
     second = {r["table_name"]: (r["existed"], r["rows"]) for r in maintenance.create_tables(spark, source, target).collect()}
-    assert first["profile_games"] == (False, 0) and first["profiles"][0] is True
+    assert first["profile_games"] == (False, 0) and first["games"] == (False, 0) and first["profiles"][0] is True
     assert all(existed for existed, _ in second.values())
     assert {k: v[1] for k, v in first.items()} == {k: v[1] for k, v in second.items()}
     assert spark.sql("SELECT count(*) FROM session_summary").collect()[0][0] > 0
 
 
+def test_create_tables_leaves_the_source_folder_alone(spark):
+    source = _partial_source(spark)
+    before = sorted(os.listdir(source))
+    first = {r["table_name"]: r["existed"] for r in maintenance.create_tables(spark, source).collect()}
+    second = {r["table_name"]: r["existed"] for r in maintenance.create_tables(spark, source).collect()}
+    assert sorted(os.listdir(source)) == before
+    assert first["games"] is False and all(second.values())
+
+
 def test_schema_mismatch_is_reported(spark):
     folder = tempfile.mkdtemp(prefix="accountlens-bad-")
     spark.createDataFrame([(1, "x")], "id string, steam_id string").write.parquet(os.path.join(folder, "profiles.parquet"))
