@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions import payloads as J
@@ -160,3 +160,38 @@ def session_counters(attempts: DataFrame) -> DataFrame:
         F.count_if(F.col("success")).cast("int").alias("successful_profiles"),
         F.count_if(~F.col("success")).cast("int").alias("failed_profiles"),
     )
+
+
+ROSTER_JOINED = "joined"
+ROSTER_LEFT = "left"
+
+
+def roster_changes(keys: DataFrame, runs: DataFrame) -> DataFrame:
+    """Accounts that joined or left the list, each run against the run before it.
+
+    ``keys`` holds the distinct (session_id, steam_id) looked up in each run, ``runs`` one
+    row per run with its ``parse_time``. Each run's accounts are also tagged onto the
+    next run, and one aggregation per (run, account) then tells joined (listed now, not
+    before) from left (listed before, not now). The first run's accounts all join. The
+    run order is a window over the run table, one row per run.
+    """
+    w = Window.orderBy(F.col("parse_time").asc_nulls_first(), F.col("session_id").asc())
+    order = runs.select(
+        "session_id",
+        F.lag("session_id").over(w).alias("prev_session_id"),
+        F.lead("session_id").over(w).alias("next_session_id"),
+    )
+    here = keys.join(order.select("session_id"), "session_id", "left_semi").select(
+        "session_id", "steam_id", F.lit(True).alias("now"), F.lit(False).alias("before")
+    )
+    carried = keys.join(order.filter(F.col("next_session_id").isNotNull()), "session_id").select(
+        F.col("next_session_id").alias("session_id"), "steam_id", F.lit(False).alias("now"), F.lit(True).alias("before")
+    )
+    flags = here.unionByName(carried).groupBy("session_id", "steam_id").agg(
+        F.bool_or("now").alias("now"), F.bool_or("before").alias("before")
+    )
+    changed = flags.filter(F.col("now") != F.col("before")).join(order.select("session_id", "prev_session_id"), "session_id")
+    return changed.select(
+        "session_id", "prev_session_id", "steam_id",
+        F.when(F.col("now"), F.lit(ROSTER_JOINED)).otherwise(F.lit(ROSTER_LEFT)).alias("change"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions.numbers import money_total
@@ -79,3 +79,21 @@ def newest_runs(summary: DataFrame, k: int) -> DataFrame:
     order = [F.col("parse_time").desc_nulls_first(), F.col("session_id").desc_nulls_last()]
     top = summary.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def account_changes(history: DataFrame) -> DataFrame:
+    """Each snapshot against the same account's previous snapshot, by run time.
+
+    An account has at most one snapshot per run, so a window per account holds at most
+    as many rows as there are runs, however many accounts the history grows to.
+    """
+    w = Window.partitionBy("profile_id").orderBy(F.col("parse_time").asc_nulls_first(), F.col("session_id").asc())
+
+    def change(c: str) -> Column:
+        return F.col(c) - F.lag(c).over(w)
+
+    return history.select(
+        "profile_id", "session_id", "parse_time", F.lag("session_id").over(w).alias("prev_session_id"),
+        change("steam_level").alias("level_change"), change("games_count").alias("games_change"),
+        change("total_value").alias("value_change"),
+    )

@@ -105,6 +105,12 @@ def session_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def account_changes(spark: SparkSession, tables_dir: str, profile_id: int | None = None) -> DataFrame:
+    """Each stored snapshot against the account's previous one: change in level, games and value."""
+    t = Tables(spark, tables_dir)
+    return H.account_changes(H.profile_history(t.profile_snapshots, t.parse_sessions, profile_id))
+
+
 def derived_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each snapshot's total value from its parts, and its run's UTC date."""
     t = Tables(spark, tables_dir)

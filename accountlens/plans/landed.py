@@ -159,3 +159,17 @@ def apply_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_defaults(records, snapshot_defaults()).withColumn(
         "total_value", money_total(F.col("library_value"), F.col("inventory_value"))
     )
+
+
+def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that joined or left the input list in each manifested run, against the run before.
+
+    An account is the id an input identifies (a vanity name once resolved); inputs that
+    identify no account are not part of the list.
+    """
+    t = Tables(spark, tables_dir)
+    runs = t.manifests.select("session_id", "parse_time").distinct()
+    accounts = t.accounts.join(runs.select("session_id"), "session_id", "left_semi")
+    responses = t.responses.filter(F.col("endpoint") == VANITY_ENDPOINT).join(runs.select("session_id"), "session_id", "left_semi")
+    keys = A.lookup_keys(A.identified_inputs(accounts, replies_by_key(responses, (VANITY_ENDPOINT,))))
+    return A.roster_changes(keys, runs)

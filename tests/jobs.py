@@ -16,6 +16,7 @@ JOBS = {
     "profile_history_topk": history.profile_history_topk,
     "recent_sessions": history.recent_sessions,
     "session_comparison": history.session_comparison,
+    "account_changes": history.account_changes,
     "derived_columns": history.derived_columns,
     "value_by_account": display.value_by_account,
     "games_by_account": display.games_by_account,
@@ -46,6 +47,7 @@ JOBS = {
     "split_outcomes": landed.split_outcomes,
     "session_counters": landed.session_counters,
     "run_outcomes": landed.run_outcomes,
+    "roster_changes": landed.roster_changes,
     "profile_lookup": landed.profile_lookup,
     "report_summary": landed.report_summary,
     "report_details": landed.report_details,
