@@ -186,3 +186,12 @@ def test_text_formats(spark):
         currency(F.col("v")).alias("c"), one_decimal(F.col("m")).alias("o"), whole_number(F.col("w")).alias("n"),
     ).collect()[0]
     assert (row["c"], row["o"], row["n"]) == ("$1,234.50", "12.2", "2")
+
+
+def test_defaults_fill_only_omitted_columns(spark, landed_dir):
+    rows = {r["steam_id"]: r for r in landed.apply_defaults(spark, landed_dir).collect()}
+    d = rows[D]
+    assert d["steam_level"] is None
+    assert d["status"] == "success" and d["error_message"] is None
+    assert d["total_value"] == money(0)
+    assert rows[A]["total_value"] == money(330) and rows[A]["steam_level"] == 0
