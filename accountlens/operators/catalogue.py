@@ -49,8 +49,9 @@ def upsert_game_catalog(games: DataFrame, listed: DataFrame) -> DataFrame:
     """The catalogue plus each app not yet in it, named by its latest listing.
 
     Latest is the greatest fetched_at, ties by the smallest name; listings without a name
-    are not used. New ids start above the greatest stored id and follow app_id order
-    without gaps, so they are unused and repeatable.
+    are not used. A new app's id is the greatest stored id plus its app id's distance
+    from the smallest new app id, plus one: above every stored id, unique and the same on
+    every rerun, computed without numbering rows.
     """
     named = listed.filter(F.col("name").isNotNull())
     latest = named.groupBy("app_id").agg(
@@ -86,3 +87,24 @@ def upsert_profile_games(listed: DataFrame) -> DataFrame:
         "first_seen",
         F.when(last.isNotNull() & (last != 0), F.timestamp_seconds(last)).alias("last_played"),
     )
+
+
+def ownership_table(
+    account_games: DataFrame, profiles: DataFrame, catalogue: DataFrame, stored: DataFrame | None = None
+) -> DataFrame:
+    """The ownership table keyed by (profile_id, game_id).
+
+    ``account_games`` is ``upsert_profile_games`` output; profile and game ids come from
+    the profiles and catalogue after their upserts. An app that the catalogue lacks (it
+    was never listed with a name) has no game id and no row here. Stored rows of keys
+    that the new rows do not cover are kept.
+    """
+    keyed = (
+        account_games.join(profiles.select("steam_id", F.col("id").alias("profile_id")), "steam_id")
+        .join(catalogue.select("app_id", F.col("id").alias("game_id")), "app_id")
+        .select("profile_id", "game_id", "playtime_forever", "playtime_2weeks", "first_seen", "last_played")
+    )
+    if stored is None:
+        return keyed
+    kept = stored.join(keyed.select("profile_id", "game_id"), ["profile_id", "game_id"], "left_anti")
+    return kept.select(*keyed.columns).unionByName(keyed)

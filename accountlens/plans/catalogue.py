@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from accountlens.config import scratch_location
 from accountlens.operators import attempts as A
 from accountlens.operators import catalogue as C
-from accountlens.plans.ingest import landed_runs, manifested_attempts
-from accountlens.schemas import GAMES
+from accountlens.operators import maintain as M
+from accountlens.plans.ingest import landed_runs, manifested_attempts, written_attempts
+from accountlens.schemas import GAMES, PROFILE_GAMES, PROFILES
 from accountlens.sources import sinks
-from accountlens.sources.tables import Tables
+from accountlens.sources.tables import Tables, table_exists, table_path
 
+ACCOUNT_GAMES = "account_games"
 
-def _listed(t: Tables) -> DataFrame:
-    runs = landed_runs(t)
-    ids = runs.select("session_id")
-    successes = A.successes(manifested_attempts(t, runs))
+
+def _listed(t: Tables, successes: DataFrame) -> DataFrame:
+    ids = landed_runs(t).select("session_id")
     return C.listed_games(successes, t.responses.join(ids, "session_id", "left_semi"))
 
 
@@ -24,13 +25,39 @@ def upsert_game_catalog(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Add every game seen in the manifested runs' replies to the catalogue (new location)."""
     t = Tables(spark, tables_dir)
     out = out_dir or scratch_location(spark, "catalogue")
-    sinks.write_table(C.upsert_game_catalog(t.games, _listed(t)), out, "games", GAMES)
+    successes = A.successes(manifested_attempts(t, landed_runs(t)))
+    sinks.write_table(C.upsert_game_catalog(t.games, _listed(t, successes)), out, "games", GAMES)
     return sinks.read_written(spark, out, "games", GAMES)
 
 
 def upsert_profile_games(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Which games each account owns, with playtimes, from its latest owned-games reply."""
+    """Which games each account owns, with playtimes, from its latest owned-games reply.
+
+    Writes to ``out_dir``: the attempts, the listed games (decoded once and read back by
+    both upserts), the catalogue and profiles after their upserts, the ownership per
+    (account id, app id), and the ``profile_games`` table keyed by (profile_id,
+    game_id), merged with a stored one when the tables folder has it. Returns the
+    ownership per (account id, app id).
+    """
     t = Tables(spark, tables_dir)
-    out = out_dir or scratch_location(spark, "ownership")
-    sinks.write_table(C.upsert_profile_games(_listed(t)), out, "account_games")
-    return spark.read.parquet(f"{out.rstrip('/')}/account_games.parquet")
+    out = (out_dir or scratch_location(spark, "ownership")).rstrip("/")
+    successes = A.successes(written_attempts(spark, t, landed_runs(t), out))
+
+    listed_path = f"{out}/_listed"
+    _listed(t, successes).write.mode("errorifexists").parquet(listed_path)
+    listed = spark.read.parquet(listed_path)
+
+    sinks.write_table(C.upsert_game_catalog(t.games, listed), out, "games", GAMES)
+    sinks.write_table(M.upsert_profiles(t.profiles, successes), out, "profiles", PROFILES)
+    sinks.write_table(C.upsert_profile_games(listed), out, ACCOUNT_GAMES)
+    account_games = spark.read.parquet(table_path(out, ACCOUNT_GAMES))
+
+    stored = t.profile_games if table_exists(spark, table_path(tables_dir, "profile_games")) else None
+    ownership = C.ownership_table(
+        account_games,
+        sinks.read_written(spark, out, "profiles", PROFILES),
+        sinks.read_written(spark, out, "games", GAMES),
+        stored,
+    )
+    sinks.write_table(ownership, out, "profile_games", PROFILE_GAMES)
+    return account_games

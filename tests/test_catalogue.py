@@ -103,3 +103,20 @@ def test_ownership_from_the_latest_listing(spark, scale):
         for r in catalogue.upsert_profile_games(spark, tables).collect()
     }
     assert got == expected
+
+
+def test_ownership_table_is_keyed_by_profile_and_game(spark, tmp_path):
+    tables = data_dir("sf0.01")
+    out = str(tmp_path / "own")
+    by_account = {
+        (r["steam_id"], r["app_id"]): tuple(r)[2:] for r in catalogue.upsert_profile_games(spark, tables, out).collect()
+    }
+    profiles = {r["id"]: r["steam_id"] for r in spark.read.parquet(f"{out}/profiles.parquet").collect()}
+    games = {r["id"]: r["app_id"] for r in spark.read.parquet(f"{out}/games.parquet").collect()}
+    rows = spark.read.parquet(f"{out}/profile_games.parquet").collect()
+    keys = [(r["profile_id"], r["game_id"]) for r in rows]
+    assert rows and len(keys) == len(set(keys))
+    catalogued = set(games.values())
+    assert {(profiles[r["profile_id"]], games[r["game_id"]]): tuple(r)[2:] for r in rows} == {
+        k: v for k, v in by_account.items() if k[1] in catalogued
+    }
