@@ -7,7 +7,7 @@ listed by most accounts is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions import payloads as J
@@ -108,3 +108,24 @@ def ownership_table(
         return keyed
     kept = stored.join(keyed.select("profile_id", "game_id"), ["profile_id", "game_id"], "left_anti")
     return kept.select(*keyed.columns).unionByName(keyed)
+
+
+def playtime_leaders(account_games: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+    """The k games with the most total playtime over all accounts, with owners and names.
+
+    Sums and counts per app combine map-side, so a game owned by most accounts is one
+    row per task before the shuffle; the top k is a bounded sort per task. Ties go to the
+    smaller app id. ``name`` is NULL for an app the catalogue lacks.
+    """
+    per_app = account_games.groupBy("app_id").agg(
+        F.count(F.lit(1)).alias("owners"),
+        F.sum("playtime_forever").alias("total_playtime"),
+        F.sum("playtime_2weeks").alias("recent_playtime"),
+    )
+    order = [F.col("total_playtime").desc(), F.col("app_id").asc()]
+    top = per_app.orderBy(*order).limit(k)
+    named = top.join(catalogue.select("app_id", "name"), "app_id", "left")
+    return named.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "app_id", "name", "owners", "total_playtime", "recent_playtime",
+    )

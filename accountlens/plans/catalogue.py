@@ -61,3 +61,19 @@ def upsert_profile_games(spark: SparkSession, tables_dir: str, out_dir: str | No
     )
     sinks.write_table(ownership, out, "profile_games", PROFILE_GAMES)
     return account_games
+
+
+def playtime_leaders(spark: SparkSession, tables_dir: str, k: int = 100, out_dir: str | None = None) -> DataFrame:
+    """The k games with the most playtime over the tracked accounts, from their latest replies.
+
+    Ownership and the catalogue come from the landed owned-games replies of the
+    manifested runs, as ``upsert_profile_games`` and ``upsert_game_catalog`` build them;
+    the listed games are decoded once and read back by both.
+    """
+    t = Tables(spark, tables_dir)
+    out = (out_dir or scratch_location(spark, "playtime")).rstrip("/")
+    successes = A.successes(manifested_attempts(t, landed_runs(t)))
+    listed_path = f"{out}/_listed"
+    _listed(t, successes).write.mode("errorifexists").parquet(listed_path)
+    listed = spark.read.parquet(listed_path)
+    return C.playtime_leaders(C.upsert_profile_games(listed), C.upsert_game_catalog(t.games, listed), k)

@@ -120,3 +120,18 @@ def test_ownership_table_is_keyed_by_profile_and_game(spark, tmp_path):
     assert {(profiles[r["profile_id"]], games[r["game_id"]]): tuple(r)[2:] for r in rows} == {
         k: v for k, v in by_account.items() if k[1] in catalogued
     }
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_playtime_leaders(spark, scale):
+    tables = data_dir(scale)
+    owned = {(r["steam_id"], r["app_id"]): r for r in catalogue.upsert_profile_games(spark, tables).collect()}
+    names = {r["app_id"]: r["name"] for r in catalogue.upsert_game_catalog(spark, tables).collect()}
+    per_app = {}
+    for (_, app), r in owned.items():
+        n, total, recent = per_app.get(app, (0, 0, 0))
+        per_app[app] = (n + 1, total + r["playtime_forever"], recent + r["playtime_2weeks"])
+    ranked = sorted(per_app.items(), key=lambda kv: (-kv[1][1], kv[0]))[:10]
+    expected = [(i + 1, app, names.get(app), *v) for i, (app, v) in enumerate(ranked)]
+    got = sorted(tuple(r) for r in catalogue.playtime_leaders(spark, tables, k=10).collect())
+    assert got == expected
