@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.numbers import currency, one_decimal, whole_number
 from accountlens.operators import maintain as M
-from accountlens.plans import display, history, landed
+from accountlens.plans import display, history, landed, maintenance
 from helpers import money, ts, write_tables
 
 A = "76561190000000001"
@@ -195,3 +195,42 @@ def test_defaults_fill_only_omitted_columns(spark, landed_dir):
     assert d["status"] == "success" and d["error_message"] is None
     assert d["total_value"] == money(0)
     assert rows[A]["total_value"] == money(330) and rows[A]["steam_level"] == 0
+
+
+def test_constraint_findings(spark):
+    def session(i, status="success", display="03.03.2025 03:00:00"):
+        return (i, ts(i), display, "20250303_030000", 1, 1, 0, status, ts(i), ts(i))
+
+    def profile(i, steam_id, nickname="n", country="DE"):
+        return (i, steam_id, nickname, country, "", 10, "u", ts(0), ts(0), None, None)
+
+    def snap(session_id, profile_id):
+        return (session_id, profile_id, 10, 0, money(0), money(0), money(0), ts(0), "success", None)
+
+    # Every rule is broken once, on made-up rows; session 3 and profile 9 do not exist.
+    folder = write_tables(
+        spark,
+        parse_sessions=[session(1), session(1), session(2, status="done", display="x" * 51)],
+        profiles=[
+            profile(1, A), profile(2, A), profile(3, None), profile(4, "9" * 51),
+            profile(5, B, nickname="n" * 256, country="ABCDEFGHIJK"),
+        ],
+        profile_snapshots=[snap(1, 1), snap(1, 1), snap(3, 1), snap(2, 9), snap(None, 1)],
+        games=[(1, 730, "Game", ts(0)), (1, 730, None, ts(0))],
+    )
+    got = {tuple(r) for r in maintenance.check_constraints(spark, folder).collect()}
+    assert got == {
+        ("parse_sessions", "unique", "1"),
+        ("profiles", "unique", A),
+        ("games", "unique", "1"),
+        ("games", "unique", "730"),
+        ("profile_snapshots", "unique", "1:1"),
+        ("profiles", "not_null", "3"),
+        ("games", "not_null", "1"),
+        ("profile_snapshots", "foreign_key", "3:1"),
+        ("profile_snapshots", "foreign_key", "2:9"),
+        ("parse_sessions", "status", "2"),
+        ("profiles", "length", "4"),
+        ("profiles", "length", "5"),
+        ("parse_sessions", "length", "2"),
+    }
