@@ -17,9 +17,14 @@ from pyspark.sql import SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Streaming state (the de-duplication keys of landed inputs grow with every run) lives in
+# RocksDB on local disk, backed up to the checkpoint, rather than on the executor heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "accountlens") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE with skew handling, no UI."""
+    """A session configured the way the jobs expect: UTC, AQE with skew handling, no UI,
+    and streaming state in RocksDB."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -31,6 +36,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .getOrCreate()
     )
 
