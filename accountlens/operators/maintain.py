@@ -168,9 +168,17 @@ def upsert_profiles(profiles: DataFrame, successes: DataFrame) -> DataFrame:
     return known.unionByName(fresh).select(*PROFILE_OUT_COLUMNS)
 
 
-def upsert_snapshots(snapshots: DataFrame, profiles_after: DataFrame, successes: DataFrame) -> DataFrame:
-    """Snapshots after applying successful attempts: per (run, account) the last input wins
-    and replaces the stored row of that key; stored rows of other keys stay."""
+def snapshot_upsert_parts(
+    snapshots: DataFrame, profiles_after: DataFrame, successes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The snapshots after applying successful attempts, as (untouched runs, touched runs).
+
+    Per (run, account) the last input wins and replaces the stored row of that key; stored
+    rows of other keys stay. Only runs with a successful attempt can change, so stored
+    runs are first split on the touched run ids (one row per run): untouched runs pass
+    through without a shuffle, and only touched runs meet the new rows. Both parts have
+    the stored columns, ``total_value`` recomputed from its parts, and no ``steam_id``.
+    """
     latest = successes.groupBy("session_id", "steam_id").agg(
         F.max(F.struct(
             F.col("input_pos").alias("pos"), "steam_level", "games_count", "library_value", "inventory_value",
@@ -179,20 +187,33 @@ def upsert_snapshots(snapshots: DataFrame, profiles_after: DataFrame, successes:
     )
     ids = profiles_after.select("steam_id", F.col("id").alias("profile_id"))
     fresh = latest.join(ids, "steam_id", "inner").select(
-        "session_id", "profile_id", "steam_id", "w.steam_level", "w.games_count", "w.library_value",
+        "session_id", "profile_id", "w.steam_level", "w.games_count", "w.library_value",
         "w.inventory_value", "w.parsed_at", F.lit("success").alias("status"),
         F.lit(None).cast("string").alias("error_message"),
     )
-    kept = snapshots.join(fresh.select("session_id", "profile_id"), ["session_id", "profile_id"], "left_anti")
-    kept = kept.join(ids, "profile_id", "left").select(
-        "session_id", "profile_id", "steam_id", "steam_level", "games_count", "library_value", "inventory_value",
-        "parsed_at", "status", "error_message",
-    )
-    both = kept.unionByName(fresh)
-    return both.withColumn("total_value", money_total(F.col("library_value"), F.col("inventory_value"))).select(
-        *SNAPSHOT_OUT_COLUMNS
+    touched_runs = successes.select("session_id").distinct()
+    stored = snapshots.select(*fresh.columns)
+    untouched = stored.join(touched_runs, "session_id", "left_anti")
+    kept = stored.join(touched_runs, "session_id", "left_semi").join(
+        fresh.select("session_id", "profile_id"), ["session_id", "profile_id"], "left_anti"
     )
 
+    def totalled(df: DataFrame) -> DataFrame:
+        return df.withColumn("total_value", money_total(F.col("library_value"), F.col("inventory_value")))
+
+    return totalled(untouched), totalled(kept.unionByName(fresh))
+
+
+def upsert_snapshots(snapshots: DataFrame, profiles_after: DataFrame, successes: DataFrame) -> DataFrame:
+    """Snapshots after applying successful attempts, with each row's account id.
+
+    ``steam_id`` comes from ``profiles_after`` by profile id (NULL for a stored row whose
+    profile is missing).
+    """
+    untouched, touched = snapshot_upsert_parts(snapshots, profiles_after, successes)
+    ids = profiles_after.select("steam_id", F.col("id").alias("profile_id"))
+    return untouched.unionByName(touched).join(ids, "profile_id", "left").select(*SNAPSHOT_OUT_COLUMNS)
+
 
 def check_constraints(sessions: DataFrame, profiles: DataFrame, snapshots: DataFrame, games: DataFrame) -> DataFrame:
     """Rows breaking the declared unique, not-null, reference, status and length rules.

@@ -5,7 +5,8 @@ One ingest covers every run with a manifest at once:
   manifests, accounts, responses  -> attempts (built once, written, read back)
   attempts                        -> quarantine of failed inputs (written)
   profiles + successes            -> profiles (new location)
-  snapshots + successes           -> snapshots (split by run)
+  snapshots + successes           -> snapshots (split by run; runs without a success
+                                     are copied as stored, without a shuffle)
   sessions + counters             -> sessions (split by run, written last)
   attempts                        -> one report per run with a success
 
@@ -133,8 +134,9 @@ def ingest(
     sinks.write_table(M.upsert_profiles(t.profiles, successes), out_dir, "profiles", PROFILES)
     profiles_after = sinks.read_written(spark, out_dir, "profiles", PROFILES)
 
-    snapshots = M.upsert_snapshots(t.profile_snapshots, profiles_after, successes)
-    sinks.write_by_run(snapshots, out_dir, "profile_snapshots", "session_id", PROFILE_SNAPSHOTS, cluster_by=["profile_id"])
+    untouched, touched = M.snapshot_upsert_parts(t.profile_snapshots, profiles_after, successes)
+    sinks.write_by_run(untouched, out_dir, "profile_snapshots", "session_id", PROFILE_SNAPSHOTS)
+    sinks.write_by_run(touched, out_dir, "profile_snapshots", "session_id", PROFILE_SNAPSHOTS, cluster_by=["profile_id"])
 
     reports = f"{out_dir.rstrip('/')}/reports"
     write_run_reports(attempts, runs, reports)
