@@ -24,7 +24,7 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "accountlens") -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE with skew handling, no UI,
-    and streaming state in RocksDB."""
+    streaming state in RocksDB, and checkpoint files removed once nothing refers to them."""
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -37,6 +37,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
