@@ -195,3 +195,18 @@ def roster_changes(keys: DataFrame, runs: DataFrame) -> DataFrame:
         "session_id", "prev_session_id", "steam_id",
         F.when(F.col("now"), F.lit(ROSTER_JOINED)).otherwise(F.lit(ROSTER_LEFT)).alias("change"),
     )
+
+
+def error_breakdown(attempts: DataFrame) -> DataFrame:
+    """Failed inputs per run and error code, with the run's input total.
+
+    One aggregation per (run, error code) over all attempts (successes have no code) gives
+    at most a handful of rows per run; the run total is a window over those rows.
+    """
+    per_code = attempts.groupBy("session_id", "error").agg(F.count(F.lit(1)).alias("failed"))
+    total = F.sum("failed").over(Window.partitionBy("session_id"))
+    return (
+        per_code.withColumn("total_inputs", total)
+        .filter(F.col("error").isNotNull())
+        .select("session_id", "error", "failed", "total_inputs")
+    )

@@ -103,6 +103,14 @@ def session_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.session_counters(_attempts(spark, tables_dir))
 
 
+def error_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed inputs of each run by error code, beside the run's input total.
+
+    A run that hit an API outage shows up as a jump in one code's share.
+    """
+    return A.error_breakdown(_attempts(spark, tables_dir))
+
+
 def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One line per input: nickname and level, or the listed text and the error."""
     a = _attempts(spark, tables_dir)

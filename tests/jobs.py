@@ -47,6 +47,7 @@ JOBS = {
     "split_outcomes": landed.split_outcomes,
     "session_counters": landed.session_counters,
     "run_outcomes": landed.run_outcomes,
+    "error_breakdown": landed.error_breakdown,
     "roster_changes": landed.roster_changes,
     "profile_lookup": landed.profile_lookup,
     "report_summary": landed.report_summary,

@@ -234,3 +234,8 @@ def test_constraint_findings(spark):
         ("profiles", "length", "5"),
         ("parse_sessions", "length", "2"),
     }
+
+
+def test_error_breakdown(spark, landed_dir):
+    got = {(r["error"], r["failed"], r["total_inputs"]) for r in landed.error_breakdown(spark, landed_dir).collect()}
+    assert got == {("no_player", 1, 13), ("bad_payload", 1, 13), ("constraint", 1, 13), ("no_id", 3, 13)}
