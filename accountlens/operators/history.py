@@ -97,3 +97,25 @@ def account_changes(history: DataFrame) -> DataFrame:
         change("steam_level").alias("level_change"), change("games_count").alias("games_change"),
         change("total_value").alias("value_change"),
     )
+
+
+def stale_profiles(profiles: DataFrame, snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each stored account's last run with a snapshot and how many stored runs came after it.
+
+    Runs are numbered in (parse_time, id) order by a window over the run table, one row per
+    run. The snapshots are reduced to one row per account before they meet the profiles;
+    an account without a snapshot has missed every run.
+    """
+    w = Window.orderBy(F.col("parse_time").asc_nulls_first(), F.col("id").asc())
+    runs = sessions.select(F.col("id").alias("session_id"), "parse_time", F.row_number().over(w).alias("run_no"))
+    last = (
+        snapshots.join(runs, "session_id")
+        .groupBy(F.col("profile_id").alias("id"))
+        .agg(F.max(F.struct("run_no", "session_id", "parse_time")).alias("last"))
+    )
+    newest = runs.agg(F.coalesce(F.max("run_no"), F.lit(0)).alias("n")).scalar()
+    return profiles.select("id", "steam_id", "nickname").join(last, "id", "left").select(
+        F.col("id").alias("profile_id"), "steam_id", "nickname",
+        F.col("last.session_id").alias("last_session_id"), F.col("last.parse_time").alias("last_parse_time"),
+        (newest - F.coalesce(F.col("last.run_no"), F.lit(0))).cast("int").alias("runs_missed"),
+    )

@@ -111,6 +111,12 @@ def account_changes(spark: SparkSession, tables_dir: str, profile_id: int | None
     return H.account_changes(H.profile_history(t.profile_snapshots, t.parse_sessions, profile_id))
 
 
+def stale_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored account's last run with a snapshot and the number of stored runs since."""
+    t = Tables(spark, tables_dir)
+    return H.stale_profiles(t.profiles, t.profile_snapshots, t.parse_sessions)
+
+
 def derived_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each snapshot's total value from its parts, and its run's UTC date."""
     t = Tables(spark, tables_dir)

@@ -17,6 +17,7 @@ JOBS = {
     "recent_sessions": history.recent_sessions,
     "session_comparison": history.session_comparison,
     "account_changes": history.account_changes,
+    "stale_profiles": history.stale_profiles,
     "derived_columns": history.derived_columns,
     "value_by_account": display.value_by_account,
     "games_by_account": display.games_by_account,

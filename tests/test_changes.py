@@ -80,3 +80,28 @@ def test_account_changes(spark):
         (7, 2): (3, 1, -2, None),
         (8, 2): (None, None, None, None),
     }
+
+
+def test_stale_profiles(spark):
+    sessions = [
+        (1, ts(0), "03.03.2025 03:00:00", "20250303_030000", 1, 1, 0, "success", ts(0), ts(0)),
+        (2, ts(100), "03.03.2025 04:40:00", "20250303_044000", 1, 1, 0, "success", ts(100), ts(100)),
+        (3, ts(50), "03.03.2025 03:50:00", "20250303_035000", 1, 1, 0, "success", ts(50), ts(50)),
+    ]
+
+    def snap(session_id, profile_id):
+        return (session_id, profile_id, 10, 0, money(0), money(0), money(0), ts(0), "success", None)
+
+    def profile(i, steam_id):
+        return (i, steam_id, f"n{i}", "DE", "", 10, "u", ts(0), ts(0), None, None)
+
+    # Account 7 was last seen in run 3 (the middle run by time); run 4 is not stored.
+    folder = write_tables(
+        spark,
+        parse_sessions=sessions,
+        profiles=[profile(7, A), profile(8, B), profile(9, C)],
+        profile_snapshots=[snap(1, 7), snap(3, 7), snap(4, 7), snap(2, 8)],
+    )
+    got = {r["profile_id"]: (r["last_session_id"], r["last_parse_time"], r["runs_missed"])
+           for r in history.stale_profiles(spark, folder).collect()}
+    assert got == {7: (3, ts(50), 1), 8: (2, ts(100), 0), 9: (None, None, 3)}
