@@ -90,7 +90,8 @@ def account_changes(history: DataFrame) -> DataFrame:
     w = Window.partitionBy("profile_id").orderBy(F.col("parse_time").asc_nulls_first(), F.col("session_id").asc())
 
     def change(c: str) -> Column:
-        return F.col(c) - F.lag(c).over(w)
+        # NULL rather than a failed job if a difference leaves its type's range
+        return F.try_subtract(F.col(c), F.lag(c).over(w))
 
     return history.select(
         "profile_id", "session_id", "parse_time", F.lag("session_id").over(w).alias("prev_session_id"),
