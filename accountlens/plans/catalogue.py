@@ -21,12 +21,21 @@ def _listed(t: Tables, successes: DataFrame) -> DataFrame:
     return C.listed_games(successes, t.responses.join(ids, "session_id", "left_semi"))
 
 
+def _staged_listed(spark: SparkSession, t: Tables, successes: DataFrame, out: str) -> DataFrame:
+    """The listed games written once under ``out`` and read back, so every later step (the
+    upserts and the scalar offsets inside them) reads decoded rows, not the reply bodies."""
+    path = f"{out}/_listed"
+    _listed(t, successes).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def upsert_game_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add every game seen in the manifested runs' replies to the catalogue (new location)."""
     t = Tables(spark, tables_dir)
-    out = out_dir or scratch_location(spark, "catalogue")
+    out = (out_dir or scratch_location(spark, "catalogue")).rstrip("/")
     successes = A.successes(manifested_attempts(t, landed_runs(t)))
-    sinks.write_table(C.upsert_game_catalog(t.games, _listed(t, successes)), out, "games", GAMES)
+    listed = _staged_listed(spark, t, successes, out)
+    sinks.write_table(C.upsert_game_catalog(t.games, listed), out, "games", GAMES)
     return sinks.read_written(spark, out, "games", GAMES)
 
 
@@ -43,9 +52,7 @@ def upsert_profile_games(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = (out_dir or scratch_location(spark, "ownership")).rstrip("/")
     successes = A.successes(written_attempts(spark, t, landed_runs(t), out))
 
-    listed_path = f"{out}/_listed"
-    _listed(t, successes).write.mode("errorifexists").parquet(listed_path)
-    listed = spark.read.parquet(listed_path)
+    listed = _staged_listed(spark, t, successes, out)
 
     sinks.write_table(C.upsert_game_catalog(t.games, listed), out, "games", GAMES)
     sinks.write_table(M.upsert_profiles(t.profiles, successes), out, "profiles", PROFILES)
@@ -73,7 +80,5 @@ def playtime_leaders(spark: SparkSession, tables_dir: str, k: int = 100, out_dir
     t = Tables(spark, tables_dir)
     out = (out_dir or scratch_location(spark, "playtime")).rstrip("/")
     successes = A.successes(manifested_attempts(t, landed_runs(t)))
-    listed_path = f"{out}/_listed"
-    _listed(t, successes).write.mode("errorifexists").parquet(listed_path)
-    listed = spark.read.parquet(listed_path)
+    listed = _staged_listed(spark, t, successes, out)
     return C.playtime_leaders(C.upsert_profile_games(listed), C.upsert_game_catalog(t.games, listed), k)
