@@ -127,3 +127,20 @@ def test_global_window_over_snapshots_is_found(spark):
     snapshots = read_table(spark, data_dir("sf0.001"), "profile_snapshots")
     numbered = snapshots.withColumn("n", F.row_number().over(Window.orderBy("session_id", "profile_id")))
     assert unbounded_global_windows(numbered) == [{"profile_snapshots"}]
+
+
+@pytest.mark.parametrize(
+    "job, partial",
+    [
+        (landed.scan_responses, "partial_min(struct(newest_first"),
+        (landed.parse_accounts, "partial_min(CASE WHEN (endpoint"),
+        (maintenance.upsert_profiles, "partial_max(struct(sid"),
+        (maintenance.upsert_snapshots, "partial_max(struct(pos"),
+        (history.session_summary, "partial_sum"),
+        (landed.error_breakdown, "partial_count"),
+    ],
+    ids=lambda x: getattr(x, "__name__", "partial"),
+)
+def test_hot_keys_are_reduced_before_the_shuffle(spark, job, partial):
+    plan = plan_of(job(spark, data_dir("sf0.001")))
+    assert partial in plan
