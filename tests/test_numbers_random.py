@@ -25,3 +25,22 @@ def test_generated_amounts_format_like_python(spark):
         if (cur, one, whole) != want:
             bad.append((x, (cur, one, whole), want))
     assert not bad, bad[:5]
+
+
+def test_generated_means_round_half_away_from_zero(spark):
+    from decimal import ROUND_HALF_UP
+
+    from accountlens.functions.numbers import mean_2dp
+
+    rng = random.Random(9)
+    pairs = [(51, 101), (201, 200), (1, 8), (-1, 8), (0, 3)]
+    for _ in range(5000):
+        count = rng.randint(1, 10**rng.randint(1, 9))
+        pairs.append((rng.randint(-500 * count, 500 * count), count))
+    df = spark.createDataFrame(pairs, "total bigint, n bigint")
+    got = df.select("total", "n", mean_2dp(F.col("total"), F.col("n")).alias("m")).collect()
+    bad = [
+        (t, n, m) for t, n, m in got
+        if m != (Decimal(t) / Decimal(n)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    ]
+    assert not bad, bad[:5]
