@@ -68,3 +68,61 @@ def test_generated_upserts_keep_the_latest_writer(spark):
         assert actual == (*row[2:7], row[7], row[8], row[9], row[10]), sid
         if sid in stored:
             assert r["id"] == stored[sid][0]
+
+
+SNAPSHOT_SUCCESS = (
+    "session_id bigint, input_pos bigint, steam_id string, steam_level int, games_count int, "
+    "library_value decimal(10,2), inventory_value decimal(10,2), parsed_at timestamp"
+)
+
+
+def test_generated_snapshot_upserts_replace_only_their_keys(spark):
+    from decimal import Decimal
+
+    from accountlens.schemas import PROFILE_SNAPSHOTS
+
+    rng = random.Random(17)
+    accounts = [f"7656119{i:010d}" for i in range(40)]
+    profiles = [(i + 1, sid, "n", "DE", "", 1, "u", ts(0), ts(0), None, None) for i, sid in enumerate(accounts)]
+    pid = {sid: i + 1 for i, sid in enumerate(accounts)}
+    stored = {}
+    for run in range(1, 11):
+        for sid in rng.sample(accounts, 15):
+            stored[(run, pid[sid])] = (
+                run, pid[sid], 5, 2, Decimal("20.00"), rng.choice([None, Decimal("5.00")]), Decimal("0.00"),
+                ts(run), "success", None,
+            )
+    stored[(3, 999)] = (3, 999, 1, 1, Decimal("1.00"), Decimal("1.00"), Decimal("0.00"), ts(3), "success", None)
+    attempts = []
+    for _ in range(150):
+        run = rng.choice([2, 5, 11, 12])
+        sid = rng.choice(accounts)
+        attempts.append((run, rng.randint(0, 50), sid, rng.randint(0, 90), rng.randint(0, 9),
+                         Decimal(rng.randint(0, 9) * 10), rng.choice([None, Decimal("5.00")]), ts(run * 2)))
+    untouched, touched = M.snapshot_upsert_parts(
+        spark.createDataFrame(list(stored.values()), PROFILE_SNAPSHOTS),
+        spark.createDataFrame(profiles, PROFILES),
+        spark.createDataFrame(attempts, SNAPSHOT_SUCCESS),
+    )
+
+    want = dict(stored)
+    for key in {(a[0], a[2]) for a in attempts}:
+        w = max((a for a in attempts if (a[0], a[2]) == key), key=lambda a: a[1])
+        want[(w[0], pid[w[2]])] = (w[0], pid[w[2]], w[3], w[4], w[5], w[6], None, w[7], "success", None)
+
+    def total(lib, inv):
+        return None if lib is None or inv is None else lib + inv
+
+    expected = {
+        k: (*v[:6], total(v[4], v[5]), v[7], v[8], v[9]) for k, v in want.items()
+    }
+    cols = ["session_id", "profile_id", "steam_level", "games_count", "library_value", "inventory_value",
+            "total_value", "parsed_at", "status", "error_message"]
+    got_untouched = [tuple(r[c] for c in cols) for r in untouched.collect()]
+    got_touched = [tuple(r[c] for c in cols) for r in touched.collect()]
+    got = {(r[0], r[1]): r for r in got_untouched + got_touched}
+    assert len(got) == len(got_untouched) + len(got_touched)
+    assert got == expected
+    touched_runs = {a[0] for a in attempts}
+    assert all(r[0] not in touched_runs for r in got_untouched)
+    assert all(r[0] in touched_runs for r in got_touched)
