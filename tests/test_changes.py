@@ -105,3 +105,32 @@ def test_stale_profiles(spark):
     got = {r["profile_id"]: (r["last_session_id"], r["last_parse_time"], r["runs_missed"])
            for r in history.stale_profiles(spark, folder).collect()}
     assert got == {7: (3, ts(50), 1), 8: (2, ts(100), 0), 9: (None, None, 3)}
+
+
+def test_roster_changes_on_generated_lists(spark):
+    import random
+
+    rng = random.Random(21)
+    pool = [f"7656119{i:010d}" for i in range(30)]
+    run_ids = [40, 10, 30, 20, 50, 60]
+    times = {rid: ts(rng.randint(0, 10_000)) for rid in run_ids}
+    lists = {rid: set(rng.sample(pool, rng.randint(0, 12))) for rid in run_ids}
+    lists[60] = set()
+    accounts = []
+    for rid, ids in lists.items():
+        for pos, sid in enumerate(sorted(ids)):
+            accounts.append((rid, pos * 2, sid, ts(1)))
+            if rng.random() < 0.2:
+                accounts.append((rid, pos * 2, sid, ts(1)))
+    manifests = [(rid, times[rid], ts(20_000)) for rid in run_ids] + [(10, times[10], ts(20_000))]
+    folder = write_tables(spark, accounts=accounts, manifests=manifests)
+
+    order = sorted(run_ids, key=lambda r: (times[r], r))
+    want = set()
+    for i, rid in enumerate(order):
+        prev = order[i - 1] if i else None
+        before = lists[prev] if prev is not None else set()
+        want |= {(rid, prev, sid, "joined") for sid in lists[rid] - before}
+        want |= {(rid, prev, sid, "left") for sid in before - lists[rid]}
+    got = {tuple(r) for r in landed.roster_changes(spark, folder).collect()}
+    assert got == want
