@@ -134,3 +134,28 @@ def test_roster_changes_on_generated_lists(spark):
         want |= {(rid, prev, sid, "left") for sid in before - lists[rid]}
     got = {tuple(r) for r in landed.roster_changes(spark, folder).collect()}
     assert got == want
+
+
+def test_stale_profiles_on_generated_history(spark):
+    import random
+
+    rng = random.Random(23)
+    run_ids = list(range(1, 13))
+    times = {rid: ts(rng.randint(0, 5000)) for rid in run_ids}
+    sessions = [(rid, times[rid], "d", "s", 1, 1, 0, "success", ts(0), ts(0)) for rid in run_ids]
+    profiles = [(i, f"7656119{i:010d}", f"n{i}", "DE", "", 1, "u", ts(0), ts(0), None, None) for i in range(1, 41)]
+    seen = {i: set(rng.sample(run_ids, rng.randint(0, 5))) for i in range(1, 41)}
+    snaps = [(rid, i, 1, 0, money(0), money(0), money(0), ts(0), "success", None) for i, rids in seen.items() for rid in rids]
+    folder = write_tables(spark, parse_sessions=sessions, profiles=profiles, profile_snapshots=snaps)
+
+    order = sorted(run_ids, key=lambda r: (times[r], r))
+    want = {}
+    for i, rids in seen.items():
+        if rids:
+            last = max(rids, key=order.index)
+            want[i] = (last, times[last], len(order) - 1 - order.index(last))
+        else:
+            want[i] = (None, None, len(order))
+    got = {r["profile_id"]: (r["last_session_id"], r["last_parse_time"], r["runs_missed"])
+           for r in history.stale_profiles(spark, folder).collect()}
+    assert got == want
