@@ -40,7 +40,6 @@ COMMON = 48
 BLOCK = 1024
 #: Bits of the filter that picks the documents whose sets are needed again.
 FILTER_BITS = 24
-_SKETCH = 4
 _FLUSH = 3_000_000
 _U = np.uint64
 
@@ -82,15 +81,27 @@ def _documents(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple]
             yield batch.slice(lo, hi - lo), key, grams, at, size
 
 
-def _sketches(grams: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    """Parity of the number of n-grams on each of 256 bits: sets differ in at least as many n-grams as bits."""
+def _sketches(grams: np.ndarray, size: np.ndarray) -> pa.Array:
+    """Parity of the number of n-grams on each of about as many bits as the set has n-grams.
+
+    Sets differ in at least as many n-grams as their sketches do in bits. The number of 64-bit words is a
+    power of two, so a sketch folds to half its length by exclusive or of its halves.
+    """
+    words = 1 << np.ceil(np.log2(np.maximum(size, 64) / 64)).astype(np.int64)
+    first = np.concatenate([[0], np.cumsum(words)])
     place = mix(grams + _U(77))
-    out = []
-    for word in range(_SKETCH):
-        bit = np.where((place >> _U(6)) % _U(_SKETCH) == _U(word), _U(1) << (place & _U(63)), _U(0))
-        run = np.concatenate([np.zeros(1, dtype=np.uint64), np.bitwise_xor.accumulate(bit)])
-        out.append((run[at[1:]] ^ run[at[:-1]]).view(np.int64))
-    return out
+    bit = np.repeat(first[:-1] * 64, size) + (place & np.repeat((words * 64 - 1).astype(np.uint64), size)).astype(np.int64)
+    odd = (np.bincount(bit, minlength=int(first[-1]) * 64) & 1).astype(np.uint8)
+    packed = np.packbits(odd, bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(packed))
+
+
+def _differing_bits(a: str, b: str) -> str:
+    """SQL for the number of bits in which two sketches differ, the longer one folded."""
+    half = "zip_with(slice({x}, 1, size({y})), slice({x}, size({y}) + 1, size({y})), (p, q) -> p ^ q)"
+    fold = "if(size({x}) > size({y}), " + half + ", {x})"
+    sides = fold.format(x=a, y=b), fold.format(x=b, y=a)
+    return f"aggregate(zip_with({sides[0]}, {sides[1]}, (p, q) -> bit_count(p ^ q)), 0, (n, x) -> n + x)"
 
 
 def _segments(grams: np.ndarray, at: np.ndarray, size: np.ndarray, key: np.ndarray, bands: Bands):
@@ -138,9 +149,8 @@ def _describe(words: int, bands: Bands):
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, key, grams, at, size in _documents(batches, words):
             spare = _segments(grams, at, size, key, bands)[2]
-            columns = [rows["doc_id"], key.view(np.int64), size, spare, *_sketches(grams, at)]
-            names = ["doc_id", "key", "n", "spare", *(f"s{i}" for i in range(_SKETCH))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            columns = [rows["doc_id"], *(pa.array(c) for c in (key.view(np.int64), size, spare)), _sketches(grams, size)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n", "spare", "sketch"])
 
     return described
 
@@ -221,6 +231,26 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "entry"])
 
 
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the graph between a batch's sets and their entries, only as many edges as hold its parts together."""
+    for batch in batches:
+        parent: dict[int, int] = {}
+
+        def root(x: int) -> int:
+            while (up := parent.setdefault(x, x)) != x:
+                parent[x] = x = parent[up]
+            return x
+
+        edges = []
+        for key, entries in zip(batch["key"].to_pylist(), batch["entries"].to_pylist(), strict=True):
+            for entry in entries:
+                if (a := root(key)) != (b := root(entry)):
+                    parent[a] = b
+                    edges.append((key, entry))
+        a, b = zip(*edges, strict=True) if edges else ((), ())
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
 def _sets(words: int, wanted: np.ndarray):
     """The sets of the documents whose id passes the filter."""
 
@@ -230,9 +260,11 @@ def _sets(words: int, wanted: np.ndarray):
                 place = batch["place"].to_numpy()
                 yield batch.filter(pa.array((wanted[place >> 6] >> (place & 63).astype(np.uint64)) & _U(1) == 1))
 
-        for rows, _, grams, at, _ in _documents(chosen(), words):
-            blobs = [grams[at[i] : at[i + 1]].tobytes() for i in range(len(at) - 1)]
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(blobs, pa.binary())], ["doc_id", "grams"])
+        seen: set[int] = set()
+        for _, key, grams, at, _ in _documents(chosen(), words):
+            fresh = [i for i, k in enumerate(key.tolist()) if not (k in seen or seen.add(k))]
+            blobs = [grams[at[i] : at[i + 1]].tobytes() for i in fresh]
+            yield pa.RecordBatch.from_arrays([pa.array(key[fresh].view(np.int64)), pa.array(blobs, pa.binary())], ["key", "grams"])
 
     return gathered
 
@@ -263,10 +295,10 @@ def _shared(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
 
 def _verify(percent: int):
     def verified(block: pa.Table) -> pa.Table:
-        """Spanning links of one pair of blocks: each document with the smallest one it reaches here."""
-        block = block.sort_by("doc_id")
-        doc, side = block["doc_id"].to_numpy(), block["side"].to_numpy()
-        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in block["grams"]]
+        """Spanning links of one pair of blocks: each set with the smallest key it reaches here."""
+        doc, first = np.unique(block["key"].to_numpy(), return_index=True)
+        side, grams = block["side"].to_numpy()[first], block["grams"].take(first)
+        sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in grams]
         size = np.array([len(s) for s in sets])
         rows, columns = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
         both = _shared([sets[i] for i in rows], [sets[j] for j in columns])
@@ -310,52 +342,44 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
     bands = Bands(percent)
     place = F.expr(f"cast(xxhash64(doc_id) & {(1 << FILTER_BITS) - 1} as bigint)").alias("place")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    sketch = ", ".join(f"s{i} bigint" for i in range(_SKETCH))
     described = stored(
-        texts.mapInArrow(_describe(words, bands), f"doc_id bigint, key bigint, n bigint, spare bigint, {sketch}"), "sets"
+        texts.mapInArrow(_describe(words, bands), "doc_id bigint, key bigint, n bigint, spare bigint, sketch array<bigint>"),
+        "sets",
     )
-    # Equal sets are one node, named by its smallest document.
-    known = described.where("n > 0 and doc_id is not null").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n", "spare", *(f"s{i}" for i in range(_SKETCH))))
+    # Equal sets are one node. Its smallest document stands for it.
+    nodes = stored(
+        described.where("n > 0 and doc_id is not null").groupBy("key").agg(
+            F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("spare").alias("spare")
+        ),
+        "nodes",
     )
-    nodes = stored(known, "nodes")
-    entries = described.agg(F.sum("n")).first()[0] or 0
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle, entries // 4_000_000)
+    grams = described.agg(F.sum("n")).first()[0] or 0
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), grams // 4_000_000)
     index = texts.where("doc_id is not null").mapInArrow(_index(words, bands, 4 * tasks), "part int, run binary")
     found = stored(
         index.repartition(tasks, "part").mapInArrow(_matches, "a bigint, b bigint, entry bigint"), "candidates"
     )
 
-    side = [nodes.select(*(F.col(c).alias(f"{c}_{x}") for c in nodes.columns)) for x in "ab"]
-    differ = " + ".join(f"bit_count(s{i}_a ^ s{i}_b)" for i in range(_SKETCH))
+    sketched = nodes.join(described.select("key", "doc_id", "sketch"), ["key", "doc_id"]).dropDuplicates(["key"])
+    side = [sketched.select(*(F.col(c).alias(f"{c}_{x}") for c in ("key", "n", "sketch"))) for x in "ab"]
     possible = (
         found.where("b is not null")
-        .select("a", "b")
+        .select(F.col("a").alias("key_a"), F.col("b").alias("key_b"))
         .distinct()
-        .join(side[0], F.col("a") == F.col("key_a"))
-        .join(side[1], F.col("b") == F.col("key_b"))
+        .join(side[0], "key_a")
+        .join(side[1], "key_b")
         .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (n_a + n_b)")
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+        .where(f"{100 + percent} * {_differing_bits('sketch_a', 'sketch_b')} <= {100 - percent} * (n_a + n_b)")
+        .select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
     )
     # Sets that lean on common entries: all those of one entry go into one cluster.
-    common = found.where("entry is not null").select(F.col("a").alias("key"), "entry")
-    leaning = (
-        common.groupBy("key").agg(F.count(F.lit(1)).alias("common")).join(nodes, "key").where("2 * common > spare")
-    )
-    members = common.join(leaning.select("key", "doc_id"), "key").select("entry", "doc_id")
-    heads = members.groupBy("entry").agg(F.min("doc_id").alias("b"))
-    gathered = members.join(heads, "entry").select(F.col("doc_id").alias("a"), "b").distinct()
-    clusters = stored(connected_components(possible.union(gathered), "clusters"), "clusters")
-
-    wanted = _bitmap(clusters.select(F.col("node").alias("doc_id")).select(place))
-    sets = (
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-        .where("doc_id is not null")
-        .select("doc_id", "text", place)
-        .mapInArrow(_sets(words, wanted), "doc_id bigint, grams binary")
-    )
+    common = found.where("entry is not null").groupBy(F.col("a").alias("key")).agg(F.collect_set("entry").alias("entries"))
+    leaning = common.join(nodes, "key").where("2 * size(entries) > spare").select("key", "entries")
+    gathered = leaning.mapInArrow(_forest, "a bigint, b bigint")
+    clusters = connected_components(possible.union(gathered), "clusters")
+
+    wanted = _bitmap(nodes.join(clusters, F.col("key") == F.col("node"), "left_semi").select(place))
+    sets = texts.where("doc_id is not null").select("text", place).mapInArrow(_sets(words, wanted), "key bigint, grams binary")
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     placed = clusters.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # A cluster of one block meets itself; of more, each block meets each other once.
@@ -364,20 +388,20 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
         F.when(F.col("own") == o, 2).when(F.col("own") < o, 0).otherwise(1).alias("side"),
     )))
     units = (
-        sets.join(placed, F.col("doc_id") == F.col("node"))
-        .dropDuplicates(["doc_id"])
-        .select("component", "doc_id", "grams", pairs.alias("p"))
-        .select("component", "doc_id", "grams", "p.i", "p.j", "p.side")
+        sets.join(placed, F.col("key") == F.col("node"))
+        .select("component", "key", "grams", pairs.alias("p"))
+        .select("component", "key", "grams", "p.i", "p.j", "p.side")
     )
     links = units.groupBy("component", "i", "j").applyInArrow(_verify(percent), "a bigint, b bigint")
-    components = connected_components(links, "links")
-
-    named = nodes.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "key", F.coalesce("component", "doc_id").alias("component_id")
+    linked = connected_components(links, "links").join(nodes.select("key", "doc_id"), F.col("node") == F.col("key"))
+    least = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    named = nodes.join(linked.join(least, "component").select("key", "component_id"), "key", "left").select(
+        "key", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+    own = described.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("key")).alias("key"))
+    return own.join(named, "key", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
-    return described.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("key")).alias("key")).join(
-        named, "key", "left"
-    ).select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
 
 
 def ngram_jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
