@@ -109,7 +109,8 @@ def mix_sources(
     plan = plan.join(
         cut.select(*(F.col(c).alias(f"_k_{c}") for c in levels), "_cut"), [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in levels]
     ).select(*plan.columns, F.col("_cut._at").alias("_end"), (F.col("_rest") - F.col("_cut._before")).alias("_left"))
-    placed = matched(keyed, plan).withColumn("_order", F.expr("_place ^ _turn")).withColumn("_at", F.shiftright("_order", 51).cast("int"))
+    # Written, the plan has a known size (one row a leaf), by which Spark decides on a broadcast.
+    placed = matched(keyed, stored(plan, "plan")).withColumn("_order", F.expr("_place ^ _turn")).withColumn("_at", F.shiftright("_order", 51).cast("int"))
 
     times = F.col("_whole") + (F.col("_at") < F.col("_end")).cast("int")
     sure = placed.where(times > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), times - 1)))
