@@ -64,7 +64,8 @@ def leaf_budgets(tokens: Mapping[tuple, int], weights: Weights, budget: float, e
         for child, part in zip(names, share_out(budget, own, [s * epochs for s in sizes])):
             descend(child, children[child], part)
 
-    descend((), tokens, budget)
+    if tokens:
+        descend((), tokens, budget)
     return out
 
 
