@@ -43,9 +43,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; formatted times and dates are defined in UTC."""
+    """Pin what results depend on: UTC, in which times and dates are defined, and how JSON is read."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # An object with a repeated key is valid JSON; the last value counts.
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -75,7 +78,10 @@ def scratch_location(spark: SparkSession, name: str) -> str:
 
 
 def keyed_location(spark: SparkSession, name: str, key: str) -> str:
-    """A folder under the checkpoint folder that is the same for every call with ``key``."""
-    root = checkpoint_root(spark).rstrip("/")
+    """A folder under the checkpoint folder that is the same for every call with ``key``.
+
+    With ``spark.checkpoint.dir`` set, it is the same in every application too.
+    """
+    root = (spark.conf.get(_CHECKPOINT_CONF, None) or checkpoint_root(spark)).rstrip("/")
     digest = hashlib.sha256(key.encode("utf-8")).hexdigest()[:16]
     return f"{root}/accountlens/{name}-{digest}"

@@ -15,8 +15,14 @@ _NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT; NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT; NULL when it is NULL or not valid JSON.
+
+    The parser stops after the first value and would let any text follow. As the first of two
+    array elements, the body has to be one value and nothing else.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit("\n,0]")))
+    second, third = (F.try_variant_get(pair, f"$[{i}]", "variant") for i in (1, 2))
+    return F.when(second.isNotNull() & third.isNull(), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def member(v: Column, path: str) -> Column:

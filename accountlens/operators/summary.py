@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from accountlens.functions.dates import run_date
 from accountlens.functions.numbers import mean_2dp, money_total
 from accountlens.functions.strings import blank_to
+from accountlens.operators.history import newest_runs
 from accountlens.schemas import UNKNOWN_LABEL
 
 SUMMARY_COLUMNS = [
@@ -32,8 +33,9 @@ def run_measures(snapshots: DataFrame, profiles: DataFrame, approximate_countrie
     """Per run: distinct current countries, games, exact mean level and value sums."""
     countries = profiles.select(F.col("id").alias("profile_id"), "country")
     rows = snapshots.join(countries, "profile_id", "left")
+    # The sketch skips empty strings, so each country gets a first letter.
     country_count = (
-        F.hll_sketch_estimate(F.hll_sketch_agg("country", COUNTRY_SKETCH_LG_K))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("_"), "country"), COUNTRY_SKETCH_LG_K))
         if approximate_countries
         else F.count_distinct("country")
     )
@@ -48,6 +50,14 @@ def run_measures(snapshots: DataFrame, profiles: DataFrame, approximate_countrie
     ).withColumn("avg_level", mean_2dp(F.col("_level_sum"), F.col("_level_rows"))).drop("_level_sum", "_level_rows")
 
 
+def newest_summaries(sessions: DataFrame, snapshots: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """The newest k run summaries with their rank. Only those runs' snapshots are read and aggregated."""
+    order = [F.col("parse_time").desc_nulls_first(), F.col("id").desc_nulls_last()]
+    newest = sessions.orderBy(*order).limit(k)
+    kept = snapshots.join(newest.select(F.col("id").alias("session_id")), "session_id", "left_semi")
+    return newest_runs(session_summary(newest, kept, profiles), k)
+
+
 def session_summary(
     sessions: DataFrame,
     snapshots: DataFrame,

@@ -23,7 +23,7 @@ def _topk(spark: SparkSession, tables_dir: str, k: int, profile_id: int | None)
 
 def _recent(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return H.newest_runs(S.session_summary(t.parse_sessions, t.profile_snapshots, t.profiles), k)
+    return S.newest_summaries(t.parse_sessions, t.profile_snapshots, t.profiles, k)
 
 
 def value_by_account(spark: SparkSession, tables_dir: str, session_id: int | None = None) -> DataFrame:

@@ -81,7 +81,8 @@ def profile_history_topk(
 
 def recent_sessions(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The newest k run summaries, newest first, with rank."""
-    return H.newest_runs(_summary(Tables(spark, tables_dir)), k)
+    t = Tables(spark, tables_dir)
+    return S.newest_summaries(t.parse_sessions, t.profile_snapshots, t.profiles, k)
 
 
 def session_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:

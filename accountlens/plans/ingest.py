@@ -193,11 +193,10 @@ def sink_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     t = Tables(spark, tables_dir, verify=True)
     runs = landed_runs(t)
     path = out_dir or scratch_location(spark, "reports")
-    write_run_reports(manifested_attempts(t, runs), runs, path)
-    written = spark.read.json(path)
-    per_report = written.groupBy("timestamp_str").agg(
-        F.max(F.when(F.col("section") == "summary", F.col("session_id"))).cast("bigint").alias("session_id"),
-        F.max(F.when(F.col("section") == "summary", F.col("accounts"))).cast("int").alias("accounts"),
+    write_run_reports(written_attempts(spark, t, runs, scratch_location(spark, "attempts")), runs, path)
+    written = spark.read.schema("accounts int, timestamp_str string, session_id bigint, section string").json(path)
+    per_report = written.groupBy("session_id", "timestamp_str").agg(
+        F.max(F.when(F.col("section") == "summary", F.col("accounts"))).alias("accounts"),
         F.count_if(F.col("section") == "details").cast("int").alias("detail_rows"),
     )
-    return per_report.select("session_id", F.col("timestamp_str").cast("string").alias("timestamp_str"), "accounts", "detail_rows")
+    return per_report.select("session_id", "timestamp_str", "accounts", "detail_rows")

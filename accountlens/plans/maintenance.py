@@ -94,10 +94,8 @@ def delete_session(
         sessions, snapshots = M.delete_session(t.parse_sessions, t.profile_snapshots, target)
         sinks.write_by_run(sessions, out, "parse_sessions", "id", PARSE_SESSIONS)
         sinks.write_table(t.profiles, out, "profiles", TABLES["profiles"])
-    sinks.write_by_run(snapshots.filter(F.col("session_id").isNotNull()), out, "profile_snapshots", "session_id", PROFILE_SNAPSHOTS)
-    remaining = sinks.read_written(spark, out, "profile_snapshots", PROFILE_SNAPSHOTS).unionByName(
-        snapshots.filter(F.col("session_id").isNull())
-    )
+    sinks.write_by_run(snapshots, out, "profile_snapshots", "session_id", PROFILE_SNAPSHOTS)
+    remaining = sinks.read_written(spark, out, "profile_snapshots", PROFILE_SNAPSHOTS)
     return remaining.select(
         "session_id", "profile_id", "steam_level", "games_count", "library_value", "inventory_value",
         money_total(F.col("library_value"), F.col("inventory_value")).alias("total_value"),
@@ -116,7 +114,7 @@ def create_tables(spark: SparkSession, tables_dir: str, create_in: str | None =
     """
     ensure_utc(spark)
     target = create_in or keyed_location(spark, "created-tables", tables_dir)
-    rows = []
+    rows, found = [], {}
     for name in STORED_TABLES:
         here = table_path(tables_dir, name)
         there = table_path(target, name)
@@ -127,9 +125,9 @@ def create_tables(spark: SparkSession, tables_dir: str, create_in: str | None =
         else:
             spark.createDataFrame([], TABLES[name]).write.mode("errorifexists").parquet(there)
             location, existed = target, False
-        rows.append((name, existed, read_table(spark, location, name).count()))
-    t = Tables(spark, tables_dir)
-    S.session_summary(t.parse_sessions, t.profile_snapshots, t.profiles).createOrReplaceTempView(SESSION_VIEW)
+        found[name] = read_table(spark, location, name)
+        rows.append((name, existed, found[name].count()))
+    S.session_summary(found["parse_sessions"], found["profile_snapshots"], found["profiles"]).createOrReplaceTempView(SESSION_VIEW)
     return spark.createDataFrame(rows, "table_name string, existed boolean, rows bigint")
 
 

@@ -20,6 +20,8 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 
 
 MONEY = DecimalType(10, 2)
+# A total of two amounts can be one digit longer.
+TOTAL = DecimalType(11, 2)
 
 # Landed runs, as delivered.
 MANIFESTS = _schema(("session_id", LongType()), ("parse_time", TimestampType()), ("landed_at", TimestampType()))
@@ -75,7 +77,7 @@ PROFILE_SNAPSHOTS = _schema(
     ("games_count", IntegerType()),
     ("library_value", MONEY),
     ("inventory_value", MONEY),
-    ("total_value", MONEY),
+    ("total_value", TOTAL),
     ("parsed_at", TimestampType()),
     ("status", StringType()),
     ("error_message", StringType()),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from accountlens.sources.tables import table_path
 
@@ -17,8 +17,8 @@ JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """The frame's columns in the schema's order and types (values that do not fit become NULL)."""
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    """The frame's columns in the schema's order and types (a value that does not fit fails the job)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def write_table(df: DataFrame, tables_dir: str, name: str, schema: StructType | None = None) -> str:
@@ -59,9 +59,10 @@ def read_written(spark: SparkSession, tables_dir: str, name: str, schema: Struct
 
 
 def write_json_export(df: DataFrame, path: str) -> None:
-    """JSON lines with exact decimals and UTC times with offset."""
+    """JSON lines with UTC times with offset, and decimals as text, which no reader rounds."""
+    exact = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, DecimalType) else F.col(f.name) for f in df.schema.fields]
     (
-        df.write.mode("errorifexists")
+        df.select(exact).write.mode("errorifexists")
         .option("timestampFormat", JSON_TIME_FORMAT)
         .option("timeZone", "UTC")
         .option("ignoreNullFields", "false")
@@ -82,7 +83,8 @@ def read_json_export(spark: SparkSession, path: str, schema: StructType) -> Data
 def write_reports(summary: DataFrame, details: DataFrame, path: str) -> None:
     """One report folder per run, named by its time stamp, holding both sections.
 
-    Rows of both sections go to ``<path>/timestamp_str=<stamp>/section=<summary|details>``;
+    Rows of both sections go to
+    ``<path>/timestamp_str=<stamp>/session_id=<run>/section=<summary|details>``;
     writing a run again replaces its folder and leaves other reports alone.
     """
     both = summary.withColumn("section", F.lit("summary")).unionByName(
@@ -93,6 +95,6 @@ def write_reports(summary: DataFrame, details: DataFrame, path: str) -> None:
         .option("partitionOverwriteMode", "dynamic")
         .option("timestampFormat", JSON_TIME_FORMAT)
         .option("timeZone", "UTC")
-        .partitionBy("timestamp_str", "section")
+        .partitionBy("timestamp_str", "session_id", "section")
         .json(path)
     )

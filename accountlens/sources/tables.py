@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 from accountlens.config import ensure_utc
 from accountlens.schemas import TABLES
@@ -35,14 +35,25 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _fits(stored: DataType, declared: DataType) -> bool:
+    if isinstance(stored, DecimalType) and isinstance(declared, DecimalType):
+        return stored.scale == declared.scale and stored.precision <= declared.precision
+    return stored == declared
+
+
 def verify_schema(spark: SparkSession, path: str, expected: StructType) -> None:
-    """Compare the footer schema at ``path`` with ``expected`` by name and type."""
+    """Compare the footer schema at ``path`` with ``expected`` by name and type.
+
+    A column that splits the table into folders has no type of its own and is compared by
+    name. A decimal may be stored narrower than declared.
+    """
     actual = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    in_files = set(spark.read.option("recursiveFileLookup", "true").parquet(path).columns)
     problems = []
     for f in expected.fields:
         if f.name not in actual:
             problems.append(f"missing column {f.name}")
-        elif actual[f.name] != f.dataType:
+        elif f.name in in_files and not _fits(actual[f.name], f.dataType):
             problems.append(f"{f.name}: stored {actual[f.name].simpleString()}, declared {f.dataType.simpleString()}")
     extra = sorted(set(actual) - {f.name for f in expected.fields})
     if extra:

@@ -1,19 +1,13 @@
-"""Shared fixtures: one local Spark session, the test tables and a DuckDB comparison."""
+"""The test tables and the comparison of results with DuckDB statements."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
-import time
 from collections import Counter
 from decimal import Decimal
 
 import duckdb
-import pytest
-
-os.environ["TZ"] = "UTC"
-time.tzset()
 
 TABLE_NAMES = ["manifests", "accounts", "responses", "parse_sessions", "profiles", "profile_snapshots", "games"]
 
@@ -26,27 +20,6 @@ def data_dir(scale: str) -> str:
     return os.path.join(data_root(), scale)
 
 
-@pytest.fixture(scope="session")
-def spark():
-    from accountlens.config import build_session
-
-    session = build_session("local[4]", shuffle_partitions=4, app_name="accountlens-tests")
-    session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="accountlens-test-ckpt-"))
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return data_dir("sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return data_dir("odd")
-
-
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

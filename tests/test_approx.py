@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from accountlens.plans import history
-from conftest import data_dir, norm
+from comparison import data_dir, norm
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -13,7 +13,7 @@ import json
 import pytest
 
 from accountlens.plans import catalogue, landed
-from conftest import data_dir
+from comparison import data_dir
 
 
 def _number(x) -> bool:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from accountlens.plans.sql import load, names
-from conftest import assert_same, data_dir
+from comparison import assert_same, data_dir
 from jobs import JOBS
 
 

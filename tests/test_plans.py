@@ -10,7 +10,7 @@ import pytest
 
 from accountlens.plans import display, history, landed, maintenance
 from accountlens.schemas import TABLES
-from conftest import data_dir
+from comparison import data_dir
 
 
 def plan_of(df) -> str:

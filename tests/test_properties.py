@@ -9,7 +9,7 @@ import pytest
 
 from accountlens.plans import history, ingest, landed, maintenance
 from accountlens.sources.tables import read_table
-from conftest import data_dir, rows_of_spark
+from comparison import data_dir, rows_of_spark
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

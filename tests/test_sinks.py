@@ -5,9 +5,17 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from accountlens.config import ensure_utc
+from accountlens.functions.payloads import as_int, member, parse_body
 from accountlens.plans import exports, history, ingest, maintenance
+from accountlens.schemas import PROFILE_SNAPSHOTS
+from accountlens.sources import sinks
 from accountlens.sources.tables import SchemaMismatch, read_table
-from conftest import data_dir
+from comparison import data_dir
 
 
 def _rows(df):
@@ -20,6 +28,14 @@ def test_ingest_rerun_on_its_own_output_changes_nothing(spark):
     first = _rows(ingest.ingest_session(spark, source, os.path.join(first_dir, "a")))
     again = _rows(ingest.ingest_session(spark, source, os.path.join(first_dir, "b")))
     assert first == again
+    # The output has the stored tables; the landed ones and the catalogue come from the source.
+    written = os.path.join(first_dir, "a")
+    for name in ("manifests", "accounts", "responses", "games"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), os.path.join(written, f"{name}.parquet"))
+    _rows(ingest.ingest_session(spark, written, os.path.join(first_dir, "c")))
+    for name in ("profiles", "profile_snapshots"):
+        assert _rows(read_table(spark, written, name)) == _rows(read_table(spark, os.path.join(first_dir, "c"), name))
+    assert {r["table_name"] for r in maintenance.scan_tables(spark, written).collect()} >= {"profiles", "games"}
 
 
 def test_sink_tables_counts_match_tables(spark):
@@ -37,7 +53,37 @@ def test_reports_one_folder_per_run(spark):
     rows = ingest.sink_report(spark, source, out).collect()
     folders = sorted(p for p in os.listdir(out) if p.startswith("timestamp_str="))
     assert len(folders) == len(rows) and all(r["accounts"] == r["detail_rows"] for r in rows)
-    assert all(sorted(os.listdir(os.path.join(out, f))) == ["section=details", "section=summary"] for f in folders)
+    for folder in folders:
+        runs = os.listdir(os.path.join(out, folder))
+        assert all(sorted(os.listdir(os.path.join(out, folder, r))) == ["section=details", "section=summary"] for r in runs)
+
+
+def test_delete_keeps_stored_rows_without_a_run(spark):
+    source = _partial_source(spark)
+    snapshots = read_table(spark, source, "profile_snapshots")
+    loose = snapshots.limit(1).withColumn("session_id", F.lit(None).cast("bigint"))
+    loose.write.mode("append").parquet(os.path.join(source, "profile_snapshots.parquet"))
+    out = os.path.join(tempfile.mkdtemp(prefix="accountlens-out-"), "d")
+    maintenance.delete_session(spark, source, out_dir=out)
+    assert read_table(spark, out, "profile_snapshots").where("session_id is null").count() == 1
+
+
+def test_large_totals_are_stored_and_misfits_fail(spark):
+    out = tempfile.mkdtemp(prefix="accountlens-out-")
+    one = StructType([PROFILE_SNAPSHOTS["total_value"]])
+    total = spark.sql("select cast(150000000.25 as decimal(11,2)) as total_value")
+    sinks.write_table(total, out, "a", one)
+    assert str(sinks.read_written(spark, out, "a", one).first()[0]) == "150000000.25"
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE|CAST_OVERFLOW"):
+        sinks.write_table(spark.sql("select cast(15000000000.25 as decimal(14,2)) as total_value"), out, "b", one)
+
+
+def test_only_whole_json_bodies_are_valid(spark):
+    ensure_utc(spark)
+    bodies = ['{"a":7}', '{"a":7} <html>', '{"a":6,"a":7}', "7,8", "", None, "[1", ' {"a":7}\n']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = [r[0] for r in rows.orderBy("i").select(as_int(member(parse_body(F.col("body")), "$.a"))).collect()]
+    assert got == [7, None, 7, None, None, None, None, 7]
 
 
 def test_json_export_round_trip(spark):

@@ -13,7 +13,7 @@ from accountlens.plans.ingest import ingest_session
 from accountlens.schemas import TABLES
 from accountlens.streaming.counters import latest_counters, run_counters_stream
 from accountlens.streaming.incremental import incremental_ingest, run_incremental_ingest
-from conftest import data_dir
+from comparison import data_dir
 
 
 def _split_landing(spark, source: str, table: str, parts: list) -> str:
