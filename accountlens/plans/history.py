@@ -112,6 +112,19 @@ def account_changes(spark: SparkSession, tables_dir: str, profile_id: int | None
     return H.account_changes(H.profile_history(t.profile_snapshots, t.parse_sessions, profile_id))
 
 
+def value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spread of account values in each run: quartiles and top decile of library plus inventory value.
+
+    Quantiles are values that occur, by mergeable summaries of bounded size (off by at most 1 rank in 10,000).
+    """
+    t = Tables(spark, tables_dir)
+    total = money_total(F.col("library_value"), F.col("inventory_value"))
+    spread = F.percentile_approx(total, [0.25, 0.5, 0.75, 0.9], 10_000)
+    runs = t.profile_snapshots.groupBy("session_id").agg(F.count(total).alias("accounts"), spread.alias("q"))
+    names = ["lower_quartile", "median", "upper_quartile", "top_decile"]
+    return runs.select("session_id", "accounts", *(F.get("q", F.lit(i)).alias(n) for i, n in enumerate(names)))
+
+
 def stale_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored account's last run with a snapshot and the number of stored runs since."""
     t = Tables(spark, tables_dir)
