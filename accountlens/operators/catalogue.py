@@ -7,7 +7,7 @@ listed by most accounts is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions import payloads as J
@@ -15,6 +15,21 @@ from accountlens.operators import decode as D
 from accountlens.sources.landed import replies_by_key
 
 
+def _usable_replies(successes: DataFrame, responses: DataFrame) -> DataFrame:
+    """The kept games reply (``v``) of each successful account of a run, when its state is 'ok'."""
+    accounts = successes.groupBy("session_id", "steam_id").agg(F.min("parsed_at").alias("first_parsed_at"))
+    replies = replies_by_key(responses, ("games",)).select(
+        "session_id", F.col("request_key").alias("steam_id"), F.col("games.fetched_at").alias("fetched_at"),
+        J.parse_body(F.col("games.body")).alias("v"),
+    )
+    ok = replies.filter(D.games_fields(F.col("v"))["games_state"] == D.STATE_OK)
+    return accounts.join(ok, ["session_id", "steam_id"], "inner")
+
+
+def _games(v: Column) -> Column:
+    return J.elements(J.member(v, "$.response.games"))
+
+
 def listed_games(successes: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per (run, account, listed game) from the kept games reply of each successful
     account, when the reply's state is 'ok'; elements without a numeric appid are skipped.
@@ -23,15 +38,8 @@ def listed_games(successes: DataFrame, responses: DataFrame) -> DataFrame:
     playtime_2weeks, rtime_last_played, first_parsed_at (earliest success of the account
     in that run).
     """
-    accounts = successes.groupBy("session_id", "steam_id").agg(F.min("parsed_at").alias("first_parsed_at"))
-    replies = replies_by_key(responses, ("games",)).select(
-        "session_id", F.col("request_key").alias("steam_id"), F.col("games.fetched_at").alias("fetched_at"),
-        J.parse_body(F.col("games.body")).alias("v"),
-    )
-    ok = replies.filter(D.games_fields(F.col("v"))["games_state"] == D.STATE_OK)
-    exploded = accounts.join(ok, ["session_id", "steam_id"], "inner").select(
-        "session_id", "steam_id", "fetched_at", "first_parsed_at",
-        F.posexplode(J.elements(J.member(F.col("v"), "$.response.games"))).alias("pos", "game"),
+    exploded = _usable_replies(successes, responses).select(
+        "session_id", "steam_id", "fetched_at", "first_parsed_at", F.posexplode(_games(F.col("v"))).alias("pos", "game"),
     )
     game = F.col("game")
     appid = J.member(game, "$.appid")
@@ -129,3 +137,27 @@ def playtime_leaders(account_games: DataFrame, catalogue: DataFrame, k: int) ->
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "app_id", "name", "owners", "total_playtime", "recent_playtime",
     )
+
+
+def playtime_trend(successes: DataFrame, responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """Total and two-week playtime of each account in each run, from that run's games reply.
+
+    Of several elements with one app id the first counts; those without a numeric one are
+    skipped. A reply that lists no games gives zeros; without a usable reply there is no row.
+    """
+    game = F.col("game")
+    appid = J.member(game, "$.appid")
+    minutes = [J.as_long(J.member(game, f"$.{c}")).alias(c) for c in ("playtime_forever", "playtime_2weeks")]
+    listed = _usable_replies(successes, responses).select(
+        "session_id", "steam_id", F.posexplode_outer(_games(F.col("v"))).alias("pos", "game")
+    ).select("session_id", "steam_id", "pos", F.when(J.is_number(appid), J.as_long(appid)).alias("app_id"), *minutes)
+    first = listed.groupBy("session_id", "steam_id", "app_id").agg(
+        F.min(F.struct("pos", "playtime_forever", "playtime_2weeks")).alias("e")
+    )
+    total = [
+        F.coalesce(F.sum(F.when(F.col("app_id").isNotNull(), F.col(f"e.{c}"))), F.lit(0).cast("bigint")).alias(c)
+        for c in ("playtime_forever", "playtime_2weeks")
+    ]
+    return first.groupBy("session_id", "steam_id").agg(*total).join(runs.select("session_id", "parse_time"), "session_id").select(
+        "session_id", "steam_id", "parse_time", "playtime_forever", "playtime_2weeks"
+    )

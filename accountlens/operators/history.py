@@ -41,10 +41,9 @@ def session_profile_rows(snapshots: DataFrame, profiles: DataFrame, session_id:
 
 def rank_by_value(rows: DataFrame) -> DataFrame:
     """value_rank within each run: total_value descending, NULL first, then steam_id."""
-    return number_rows(
-        rows, ["session_id"], [F.col("total_value").desc_nulls_first(), F.col("steam_id").asc_nulls_last(),
-                               F.col("id").asc_nulls_last()], name="value_rank",
-    )
+    order = [F.col("total_value").desc_nulls_first(), F.col("steam_id").asc_nulls_last(), F.col("id").asc_nulls_last()]
+    ranked = number_rows(rows, ["session_id"], order, name="value_rank")
+    return ranked.withColumn("value_rank", F.col("value_rank").cast("int"))
 
 
 def profile_history(snapshots: DataFrame, sessions: DataFrame, profile_id: int | None = None) -> DataFrame:

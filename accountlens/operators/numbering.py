@@ -56,5 +56,5 @@ def number_rows(
         F.col(c).eqNullSafe(F.col(f"__o_{i}")) for i, c in enumerate(group_cols)
     ]
     joined = staged.join(offsets, reduce(lambda a, b: a & b, cond), "inner")
-    number = (F.col("__before") + F.col(_SEQ) - F.col("__first") + 1).cast("int")
+    number = F.col("__before") + F.col(_SEQ) - F.col("__first") + 1
     return joined.select(*[F.col(c) for c in df.columns], number.alias(name))

@@ -39,7 +39,7 @@ def report_details(attempts: DataFrame, runs: DataFrame) -> DataFrame:
     entries = attempts.filter(F.col("success")).join(_report_dates(runs), "session_id", "inner")
     numbered = number_rows(entries, ["session_id"], [F.col("input_pos").asc()], name="number")
     return numbered.select(
-        "session_id", "number", "input_pos", "nickname", "steam_id", "country", "steam_level",
+        "session_id", F.col("number").cast("int").alias("number"), "input_pos", "nickname", "steam_id", "country", "steam_level",
         iso_time(F.col("parsed_at")).alias("parsed_text"), "games_count",
         currency(F.col("library_value")).alias("library_text"),
         currency(F.col("inventory_value")).alias("inventory_text"),

@@ -82,3 +82,11 @@ def playtime_leaders(spark: SparkSession, tables_dir: str, k: int = 100, out_dir
     successes = A.successes(manifested_attempts(t, landed_runs(t)))
     listed = _staged_listed(spark, t, successes, out)
     return C.playtime_leaders(C.upsert_profile_games(listed), C.upsert_game_catalog(t.games, listed), k)
+
+
+def playtime_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Playtime over time: each account's total and two-week minutes in each manifested run."""
+    t = Tables(spark, tables_dir)
+    runs = landed_runs(t)
+    successes = A.successes(manifested_attempts(t, runs))
+    return C.playtime_trend(successes, t.responses.join(runs.select("session_id"), "session_id", "left_semi"), runs)

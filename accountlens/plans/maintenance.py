@@ -46,9 +46,13 @@ def touch_updated_at(spark: SparkSession, tables_dir: str, run_time: str | None
 
 
 def upsert_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profiles after the successful attempts of the manifested runs, last write winning."""
+    """Profiles after the successful attempts of the manifested runs, last write winning.
+
+    The attempts are written once: both the numbering of new accounts and the result read them.
+    """
     t = Tables(spark, tables_dir)
-    return M.upsert_profiles(t.profiles, A.successes(manifested_attempts(t, landed_runs(t))))
+    attempts = written_attempts(spark, t, landed_runs(t), scratch_location(spark, "upsert"))
+    return M.upsert_profiles(t.profiles, A.successes(attempts))
 
 
 def upsert_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,3 +135,21 @@ def test_playtime_leaders(spark, scale):
     expected = [(i + 1, app, names.get(app), *v) for i, (app, v) in enumerate(ranked)]
     got = sorted(tuple(r) for r in catalogue.playtime_leaders(spark, tables, k=10).collect())
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_playtime_trend_sums_each_reply(spark, scale):
+    tables = data_dir(scale)
+    want = {}
+    for session, account, _, _, elements in _listings(spark, tables):
+        first = {}
+        for _, app, g in elements:
+            first.setdefault(app, g)
+        want[session, account] = tuple(
+            sum(int(g[c]) for g in first.values() if _number(g.get(c))) for c in ("playtime_forever", "playtime_2weeks")
+        )
+    times = {r["session_id"]: r["parse_time"] for r in spark.read.parquet(f"{tables}/manifests.parquet").collect()}
+    rows = catalogue.playtime_trend(spark, tables).collect()
+    got = {(r["session_id"], r["steam_id"]): (r["playtime_forever"], r["playtime_2weeks"]) for r in rows}
+    assert len(got) == len(rows) and got == want
+    assert all(r["parse_time"] == times[r["session_id"]] for r in rows)
