@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructType
 
-from accountlens.llm.shingles import string_buffers, text_chunks
+from accountlens.llm.shingles import one_by_one, string_buffers, text_chunks
 from accountlens.llm.storage import read_table
 
 BINS = 8192
@@ -90,7 +90,7 @@ def _length(counts: np.ndarray) -> np.ndarray:
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's texts each bin occurs; one row a task."""
     seen, texts = np.zeros(BINS, dtype=np.int64), 0
-    for batch in batches:
+    for batch in one_by_one(batches):
         for lo, hi, counts in _chunks(batch["text"]):
             seen += (counts > 0).sum(axis=0)
             texts += hi - lo
@@ -169,7 +169,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     lettered = docs.withColumn("rejected", ~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             blank = batch.column(len(names)).to_numpy(zero_copy_only=False)
             best, score = np.zeros(len(blank), dtype=np.int64), np.zeros(len(blank))
             far = np.zeros(len(blank), dtype=bool)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.llm.shingles import one_by_one
 from accountlens.llm.storage import read_table, stored
 
 #: Up to so many documents a line is rare and pairs them all.
@@ -77,7 +78,7 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
 
 def _aligned(block_words: int):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in one_by_one(batches):
             dropped = []
             columns = (batch[c] for c in ("lines", "words", "lines_earlier"))
             for lines, words, earlier in zip(*columns, strict=True):

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.llm.components import connected_components
-from accountlens.llm.shingles import HASH_BITS, mix, shingle_sets, string_buffers, text_chunks
+from accountlens.llm.shingles import HASH_BITS, mix, one_by_one, shingle_sets, string_buffers, text_chunks
 from accountlens.llm.storage import read_table, stored
 
 WORDS = 5
@@ -40,7 +40,8 @@ COMMON = 48
 BLOCK = 1024
 #: Bits of the filter that picks the documents whose sets are needed again.
 FILTER_BITS = 24
-_FLUSH = 3_000_000
+#: Index entries that a task gathers before it hands them on.
+_FLUSH = 1_000_000
 _U = np.uint64
 
 
@@ -71,7 +72,7 @@ class Bands:
 
 def _documents(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple]:
     """Chunks of documents: their rows of the batch, set hashes, n-grams and where each set begins."""
-    for batch in batches:
+    for batch in one_by_one(batches):
         offsets, data = string_buffers(batch["text"])
         for lo, hi in text_chunks(offsets):
             grams, at = shingle_sets(data, offsets[lo : hi + 1], words)

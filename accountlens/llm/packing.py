@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.llm.shingles import one_by_one
 from accountlens.llm.storage import read_table
 
 END = 1
@@ -147,7 +148,7 @@ def pack_texts(docs: DataFrame, limits: Limits = Limits(), folder: str | None =
             names = [c.split()[0] for c in PIECES.split(", ")]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*made, strict=True), kinds)], names)
 
-        for batch in batches:
+        for batch in one_by_one(batches):
             for i in range(batch.num_rows):
                 quiet = encode(batch["prompt"][i].as_py() or "") if prompted else []
                 ids = array("I", [*quiet, *encode(batch["text"][i].as_py() or ""), END])

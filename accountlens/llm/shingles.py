@@ -55,6 +55,14 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches. Memory that Arrow freed goes back to the system, since a Python worker outlives its task."""
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets (one more than texts) and UTF-8 bytes of a string array; nulls are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
