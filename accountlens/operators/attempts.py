@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions import payloads as J
@@ -89,6 +89,20 @@ def lookups(
     )
 
 
+def lookup_error(account_id: Column) -> Column:
+    """Why a looked-up account can't be taken in, from its ``lookups`` columns; NULL when it can."""
+    return (
+        F.when(F.col("outcome") == D.OUTCOME_NO_PLAYER, F.lit(ERROR_NO_PLAYER))
+        .when(F.col("games_state") == D.STATE_BAD, F.lit(ERROR_BAD_PAYLOAD))
+        .when(
+            (F.char_length(account_id) > 50)
+            | (F.char_length(F.col("nickname")) > 255)
+            | (F.char_length(F.col("country")) > 10),
+            F.lit(ERROR_CONSTRAINT),
+        )
+    )
+
+
 def build_attempts(
     accounts: DataFrame,
     responses: DataFrame,
@@ -106,17 +120,7 @@ def build_attempts(
         found.withColumnRenamed("steam_id", "account_id"), ["session_id", "account_id"], "left"
     )
     account_id = F.col("account_id")
-    error = (
-        F.when(account_id.isNull() | (account_id == ""), F.lit(ERROR_NO_ID))
-        .when(F.col("outcome") == D.OUTCOME_NO_PLAYER, F.lit(ERROR_NO_PLAYER))
-        .when(F.col("games_state") == D.STATE_BAD, F.lit(ERROR_BAD_PAYLOAD))
-        .when(
-            (F.char_length(account_id) > 50)
-            | (F.char_length(F.col("nickname")) > 255)
-            | (F.char_length(F.col("country")) > 10),
-            F.lit(ERROR_CONSTRAINT),
-        )
-    )
+    error = F.when(account_id.isNull() | (account_id == ""), F.lit(ERROR_NO_ID)).otherwise(lookup_error(account_id))
     ok = error.isNull()
 
     def kept(c, name):

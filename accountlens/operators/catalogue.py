@@ -161,3 +161,30 @@ def playtime_trend(successes: DataFrame, responses: DataFrame, runs: DataFrame)
     return first.groupBy("session_id", "steam_id").agg(*total).join(runs.select("session_id", "parse_time"), "session_id").select(
         "session_id", "steam_id", "parse_time", "playtime_forever", "playtime_2weeks"
     )
+
+
+def library_changes(listed: DataFrame) -> DataFrame:
+    """Games that an account's reply lists and its previous one doesn't, or the other way round.
+
+    ``listed`` is ``listed_games`` output, so replies without games are passed over. Each listed game
+    is held against the account's neighbouring replies by a window over (account, game): no two lists
+    are joined.
+    """
+    apps = listed.groupBy("session_id", "steam_id", "app_id").agg(F.min(F.struct("pos", "name")).alias("first"))
+    by_reply = Window.partitionBy("steam_id").orderBy("session_id")
+    replies = listed.select("session_id", "steam_id").distinct().select(
+        "session_id", "steam_id", F.lag("session_id").over(by_reply).alias("before"), F.lead("session_id").over(by_reply).alias("after")
+    )
+    by_app = Window.partitionBy("steam_id", "app_id").orderBy("session_id")
+    held = apps.join(replies, ["session_id", "steam_id"]).select(
+        "session_id", "steam_id", "app_id", "before", "after", F.col("first.name").alias("name"),
+        F.lag("session_id").over(by_app).alias("held_before"), F.lead("session_id").over(by_app).alias("held_after"),
+    )
+    added = F.when(F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("held_before")), F.struct(
+        F.col("session_id"), F.col("before").alias("prev_session_id"), F.lit("added").alias("change")
+    ))
+    removed = F.when(F.col("after").isNotNull() & ~F.col("after").eqNullSafe(F.col("held_after")), F.struct(
+        F.col("after").alias("session_id"), F.col("session_id").alias("prev_session_id"), F.lit("removed").alias("change")
+    ))
+    changes = held.select("steam_id", "app_id", "name", F.explode(F.array_compact(F.array(added, removed))).alias("x"))
+    return changes.select("x.session_id", "x.prev_session_id", "steam_id", "app_id", "x.change", "name")

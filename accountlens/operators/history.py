@@ -119,3 +119,60 @@ def stale_profiles(profiles: DataFrame, snapshots: DataFrame, sessions: DataFram
         F.col("last.session_id").alias("last_session_id"), F.col("last.parse_time").alias("last_parse_time"),
         (newest - F.coalesce(F.col("last.run_no"), F.lit(0))).cast("int").alias("runs_missed"),
     )
+
+
+def value_quantiles(rows: DataFrame, sessions: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Exact quantiles of total_value per stored run, interpolated between the two nearest values.
+
+    ``rows`` is ``session_profile_rows`` output and ``shares`` names the quantiles. The values are
+    numbered over many tasks, so a run of any size is never sorted in one.
+    """
+    values = rows.filter(F.col("total_value").isNotNull()).select("session_id", "total_value")
+    placed = number_rows(values, ["session_id"], [F.col("total_value").asc()], name="place")
+    counts = placed.groupBy("session_id").agg(F.count(F.lit(1)).alias("accounts"))
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when(F.col("place") == place, F.col("total_value").cast("double")))
+
+    spread = []
+    for name, share in shares.items():
+        at = (F.col("accounts") - 1) * F.lit(share) + 1
+        low = value_at(F.floor(at))
+        spread.append((low + F.max(at - F.floor(at)) * (value_at(F.ceil(at)) - low)).alias(name))
+    found = placed.join(counts, "session_id").groupBy("session_id").agg(F.max("accounts").alias("accounts"), *spread)
+    return sessions.select(F.col("id").alias("session_id")).join(found, "session_id", "left").fillna(0, ["accounts"])
+
+
+def portfolio_value(sessions: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """What all accounts were worth at each run, each counted at its latest snapshot up to then.
+
+    A snapshot adds its difference from the account's previous one to its run, and the totals are
+    running sums over the runs (one row each). So no snapshot is copied to the later runs.
+    """
+    in_time = Window.orderBy(F.col("parse_time").asc_nulls_first(), F.col("id").asc())
+    runs = sessions.select(F.col("id").alias("session_id"), "parse_time", F.row_number().over(in_time).alias("run_no"))
+    total = money_total(F.col("library_value"), F.col("inventory_value"))
+    held = snapshots.select(
+        "session_id", "profile_id", F.col("games_count").cast("bigint").alias("total_games"), "library_value", "inventory_value",
+        total.alias("total_value"),
+    ).join(runs.select("session_id", "run_no"), "session_id")
+    by_run = Window.partitionBy("profile_id").orderBy("run_no")
+    sums = {
+        "total_games": "bigint", "library_value": "decimal(20,2)", "inventory_value": "decimal(20,2)", "total_value": "decimal(21,2)",
+    }
+
+    def known(c: Column) -> Column:
+        return F.coalesce(c, F.lit(0))
+
+    before = F.lag("run_no").over(by_run)
+    steps = held.select(
+        "session_id", before.isNull().cast("int").alias("accounts"), (~before.eqNullSafe(F.col("run_no"))).cast("int").alias("present"),
+        *((known(F.col(c)) - known(F.lag(c).over(by_run))).alias(c) for c in sums),
+    )
+    per_run = steps.groupBy("session_id").agg(*(F.sum(c).alias(c) for c in ("accounts", "present", *sums)))
+    so_far = Window.orderBy("run_no").rowsBetween(Window.unboundedPreceding, 0)
+    accounts = known(F.sum("accounts").over(so_far))
+    return runs.join(per_run, "session_id", "left").select(
+        "session_id", "parse_time", accounts.alias("accounts"), (accounts - known(F.col("present"))).alias("carried_accounts"),
+        *(known(F.sum(c).over(so_far)).cast(kind).alias(c) for c, kind in sums.items()),
+    )

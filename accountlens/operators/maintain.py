@@ -215,6 +215,26 @@ def upsert_snapshots(snapshots: DataFrame, profiles_after: DataFrame, successes:
     return untouched.unionByName(touched).join(ids, "profile_id", "left").select(*SNAPSHOT_OUT_COLUMNS)
 
 
+#: Columns that must hold a value, and the keys of which no two rows may hold the same.
+REQUIRED = {"profiles": ["steam_id"], "games": ["app_id", "name"]}
+UNIQUE_KEYS = {
+    "parse_sessions": [["id"]],
+    "profiles": [["id"], ["steam_id"]],
+    "games": [["id"], ["app_id"]],
+    "profile_snapshots": [["session_id", "profile_id"]],
+}
+
+
+def broken_row_rules(table: str) -> Column:
+    """The rules that a row breaks by itself, as an array: not_null, status and length."""
+    rules = {"not_null": [F.col(c).isNull() for c in REQUIRED.get(table, [])]}
+    if table == "parse_sessions":
+        rules["status"] = [~F.coalesce(F.col("status").isin(*SESSION_STATUSES), F.lit(False))]
+    rules["length"] = [F.char_length(F.col(c)) > most for (t, c), most in LENGTH_LIMITS.items() if t == table]
+    found = [F.when(reduce(lambda a, b: a | b, [F.coalesce(x, F.lit(False)) for x in tests]), F.lit(rule)) for rule, tests in rules.items() if tests]
+    return F.array_compact(F.array(*found).cast("array<string>"))
+
+
 def check_constraints(sessions: DataFrame, profiles: DataFrame, snapshots: DataFrame, games: DataFrame) -> DataFrame:
     """Rows breaking the declared unique, not-null, reference, status and length rules.
 
@@ -230,15 +250,13 @@ def check_constraints(sessions: DataFrame, profiles: DataFrame, snapshots: DataF
         add(dup.filter(F.col("count") > 1), table, "unique", key)
 
     snap_key = F.concat_ws(":", F.col("session_id").cast("string"), F.col("profile_id").cast("string"))
-    repeats(sessions, "parse_sessions", ["id"], F.col("id"))
-    repeats(profiles, "profiles", ["id"], F.col("id"))
-    repeats(profiles, "profiles", ["steam_id"], F.col("steam_id"))
-    repeats(games, "games", ["id"], F.col("id"))
-    repeats(games, "games", ["app_id"], F.col("app_id"))
-    repeats(snapshots, "profile_snapshots", ["session_id", "profile_id"], snap_key)
-
-    add(profiles.filter(F.col("steam_id").isNull()), "profiles", "not_null", F.col("id"))
-    add(games.filter(F.col("app_id").isNull() | F.col("name").isNull()), "games", "not_null", F.col("id"))
+    tables = {"parse_sessions": sessions, "profiles": profiles, "games": games, "profile_snapshots": snapshots}
+    for table, keys in UNIQUE_KEYS.items():
+        for key in keys:
+            repeats(tables[table], table, key, snap_key if len(key) > 1 else F.col(key[0]))
+    for table in ("parse_sessions", "profiles", "games"):
+        broken = tables[table].select("id", F.explode(broken_row_rules(table)).alias("rule"))
+        parts.append(broken.select(F.lit(table).alias("table_name"), "rule", F.col("id").cast("string").alias("row_key")))
 
     orphan_run = snapshots.filter(F.col("session_id").isNotNull()).join(
         sessions.select(F.col("id").alias("session_id")), "session_id", "left_anti"
@@ -249,13 +267,30 @@ def check_constraints(sessions: DataFrame, profiles: DataFrame, snapshots: DataF
     add(orphan_run, "profile_snapshots", "foreign_key", snap_key)
     add(orphan_profile, "profile_snapshots", "foreign_key", snap_key)
 
-    add(sessions.filter(~F.coalesce(F.col("status").isin(*SESSION_STATUSES), F.lit(False))), "parse_sessions", "status", F.col("id"))
+    return reduce(DataFrame.unionByName, parts).distinct()
 
-    for (table, column), limit in LENGTH_LIMITS.items():
-        df = profiles if table == "profiles" else sessions
-        add(df.filter(F.char_length(F.col(column)) > limit), table, "length", F.col("id"))
 
-    return reduce(DataFrame.unionByName, parts).distinct()
+def judge_rows(rows: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Each distinct row with its number of ``copies`` and the ``rule`` for which it is refused, NULL if it is kept.
+
+    Of several valid rows with one unique value that with the least first column stays (the id; a hash
+    of the row settles ties). ``parents`` maps a column to the kept table whose id it must name. Copies
+    of a row beyond the first repeat its unique values.
+    """
+    columns = rows.columns
+    judged = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    judged = judged.withColumn("rule", F.get(broken_row_rules(table), F.lit(0)))
+    for column, kept in (parents or {}).items():
+        known = kept.select(F.col("id").alias(column), F.lit(True).alias("known"))
+        orphan = F.col(column).isNotNull() & F.col("known").isNull()
+        judged = judged.join(known, column, "left").withColumn("rule", F.coalesce("rule", F.when(orphan, F.lit("foreign_key")))).drop("known")
+    place = F.struct(F.col(columns[0]).alias("first"), F.xxhash64(*columns).alias("row"))
+    for key in UNIQUE_KEYS[table]:
+        stays = judged.filter(F.col("rule").isNull()).groupBy(*key).agg(F.min(place).alias("stays"))
+        judged = judged.join(stays, key, "left").withColumn(
+            "rule", F.coalesce("rule", F.when(place != F.col("stays"), F.lit("unique")))
+        ).drop("stays")
+    return judged.select(*columns, "copies", "rule")
 
 
 def delete_session(sessions: DataFrame, snapshots: DataFrame, session_id: Column) -> tuple[DataFrame, DataFrame]:

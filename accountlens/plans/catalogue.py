@@ -90,3 +90,10 @@ def playtime_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs = landed_runs(t)
     successes = A.successes(manifested_attempts(t, runs))
     return C.playtime_trend(successes, t.responses.join(runs.select("session_id"), "session_id", "left_semi"), runs)
+
+
+def library_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The games that each account gained or lost since its previous owned-games reply."""
+    t = Tables(spark, tables_dir)
+    successes = A.successes(manifested_attempts(t, landed_runs(t)))
+    return C.library_changes(_staged_listed(spark, t, successes, scratch_location(spark, "library")))

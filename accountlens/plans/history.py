@@ -112,17 +112,18 @@ def account_changes(spark: SparkSession, tables_dir: str, profile_id: int | None
     return H.account_changes(H.profile_history(t.profile_snapshots, t.parse_sessions, profile_id))
 
 
-def value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The spread of account values in each run: quartiles and top decile of library plus inventory value.
+def value_quantiles(spark: SparkSession, tables_dir: str, session_id: int | None = None) -> DataFrame:
+    """The spread of account values in each run (or in one): quartiles and top decile of the total value."""
+    t = Tables(spark, tables_dir)
+    sessions = t.parse_sessions if session_id is None else t.parse_sessions.filter(F.col("id") == F.lit(session_id))
+    rows = H.session_profile_rows(t.profile_snapshots, t.profiles, session_id)
+    return H.value_quantiles(rows, sessions, {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9})
 
-    Quantiles are values that occur, by mergeable summaries of bounded size (off by at most 1 rank in 10,000).
-    """
+
+def portfolio_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What all tracked accounts are worth now (the latest run's row), and were worth at each run."""
     t = Tables(spark, tables_dir)
-    total = money_total(F.col("library_value"), F.col("inventory_value"))
-    spread = F.percentile_approx(total, [0.25, 0.5, 0.75, 0.9], 10_000)
-    runs = t.profile_snapshots.groupBy("session_id").agg(F.count(total).alias("accounts"), spread.alias("q"))
-    names = ["lower_quartile", "median", "upper_quartile", "top_decile"]
-    return runs.select("session_id", "accounts", *(F.get("q", F.lit(i)).alias(n) for i, n in enumerate(names)))
+    return H.portfolio_value(t.parse_sessions, t.profile_snapshots)
 
 
 def stale_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:

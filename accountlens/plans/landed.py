@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from accountlens.functions.numbers import money_total
 from accountlens.functions.strings import first_chars
 from accountlens.operators import attempts as A
+from accountlens.operators import lookup_reports as L
 from accountlens.operators import reports as R
 from accountlens.operators.identify import identify, resolve_vanity
 from accountlens.operators.maintain import snapshot_defaults, with_defaults
+from accountlens.plans.ingest import landed_runs, manifested_attempts
 from accountlens.schemas import GAME_PRICE, ITEM_PRICE, LOOKUP_ENDPOINTS, VANITY_ENDPOINT
 from accountlens.sources.landed import distinct_accounts, latest_responses, replies_by_key
 from accountlens.sources.tables import Tables
@@ -134,23 +136,21 @@ def profile_lookup(spark: SparkSession, tables_dir: str, steam_ids: DataFrame |
     return wanted.join(t.profiles.select("steam_id", "id"), "steam_id", "left")
 
 
-def _manifested_attempts(t: Tables) -> tuple[DataFrame, DataFrame]:
-    runs = t.manifests.dropDuplicates(["session_id"])
-    ids = runs.select("session_id")
-    accounts = t.accounts.join(ids, "session_id", "left_semi")
-    responses = t.responses.join(ids, "session_id", "left_semi")
-    return A.build_attempts(accounts, responses), runs
+def _run_attempts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, tables_dir)
+    runs = landed_runs(t)
+    return manifested_attempts(t, runs), runs
 
 
 def report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report headline per manifested run with a success: count, games, level, value."""
-    attempts, runs = _manifested_attempts(Tables(spark, tables_dir))
+    attempts, runs = _run_attempts(spark, tables_dir)
     return R.report_summary(attempts, runs)
 
 
 def report_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report body: one numbered entry per successful input of a manifested run."""
-    attempts, runs = _manifested_attempts(Tables(spark, tables_dir))
+    attempts, runs = _run_attempts(spark, tables_dir)
     return R.report_details(attempts, runs)
 
 
@@ -181,3 +181,29 @@ def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = t.responses.filter(F.col("endpoint") == VANITY_ENDPOINT).join(runs.select("session_id"), "session_id", "left_semi")
     keys = A.lookup_keys(A.identified_inputs(accounts, replies_by_key(responses, (VANITY_ENDPOINT,))))
     return A.roster_changes(keys, runs)
+
+
+def _manifested_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+    """The manifested runs, their inputs, and their replies to vanity names and to accounts."""
+    t = Tables(spark, tables_dir)
+    runs = landed_runs(t)
+    accounts, responses = (x.join(runs.select("session_id"), "session_id", "left_semi") for x in (t.accounts, t.responses))
+    vanity = replies_by_key(responses, (VANITY_ENDPOINT,))
+    return runs, accounts, vanity, replies_by_key(responses, LOOKUP_ENDPOINTS)
+
+
+def lookup_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per manifested run and endpoint: lookups, and how many were answered, failed or got no reply.
+
+    Failed lookups take default values, so a run's own counters don't show them.
+    """
+    runs, accounts, vanity, replies = _manifested_lookups(spark, tables_dir)
+    names = resolve_vanity(identify(distinct_accounts(accounts)), vanity).select("session_id", "vanity_name")
+    keys = A.lookup_keys(A.identified_inputs(accounts, vanity))
+    return L.lookup_health(runs, names, keys, vanity, replies)
+
+
+def profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history of each account's name, country, avatar and link, of which profiles keep only the latest."""
+    runs, accounts, vanity, replies = _manifested_lookups(spark, tables_dir)
+    return L.profile_versions(A.lookups(A.lookup_keys(A.identified_inputs(accounts, vanity)), replies), runs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +77,36 @@ def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.check_constraints(t.parse_sessions, t.profiles, t.profile_snapshots, t.games)
 
 
+def repair_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the stored tables so that they keep the declared rules; return rows read, kept and refused.
+
+    The kept tables go to ``out_dir``, which ``check_constraints`` finds clean. The refused rows go to
+    its ``quarantine`` folder, each with a rule that it broke and its number of copies. A snapshot whose
+    run or account is refused goes with it. The source tables are only read.
+    """
+    t = Tables(spark, tables_dir)
+    out = (out_dir or scratch_location(spark, "repair")).rstrip("/")
+    counts = []
+    for name in ("parse_sessions", "profiles", "games", "profile_snapshots"):
+        parents = None
+        if name == "profile_snapshots":
+            parents = {"session_id": read_table(spark, out, "parse_sessions"), "profile_id": read_table(spark, out, "profiles")}
+        path = sinks.write_table(M.judge_rows(getattr(t, name), name, parents), f"{out}/judged", name)
+        judged = spark.read.parquet(path)
+        kept, refused = F.col("rule").isNull(), F.col("copies") - F.col("rule").isNull().cast("int")
+        rows = judged.filter(kept)
+        if parents:
+            rows = rows.withColumn("total_value", money_total(F.col("library_value"), F.col("inventory_value")))
+        sinks.write_table(rows, out, name, TABLES[name])
+        set_aside = judged.withColumn("copies", refused).filter("copies > 0").withColumn("rule", F.coalesce("rule", F.lit("unique")))
+        sinks.write_table(set_aside, f"{out}/quarantine", name)
+        counts.append(judged.agg(
+            F.coalesce(F.sum("copies"), F.lit(0)).alias("rows_read"), F.count_if(kept).alias("rows_kept"),
+            F.coalesce(F.sum(refused), F.lit(0)).alias("rows_refused"),
+        ).select(F.lit(name).alias("table_name"), "rows_read", "rows_kept", "rows_refused"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def delete_session(
     spark: SparkSession,
     tables_dir: str,

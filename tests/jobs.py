@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from accountlens.plans import display, exports, history, ingest, landed, maintenance, scalars
+from accountlens.plans import catalogue, display, exports, history, ingest, landed, maintenance, scalars
 from accountlens.streaming import incremental
 
 JOBS = {
@@ -19,6 +19,8 @@ JOBS = {
     "account_changes": history.account_changes,
     "stale_profiles": history.stale_profiles,
     "derived_columns": history.derived_columns,
+    "value_quantiles": history.value_quantiles,
+    "portfolio_value": history.portfolio_value,
     "value_by_account": display.value_by_account,
     "games_by_account": display.games_by_account,
     "level_series": display.level_series,
@@ -50,6 +52,9 @@ JOBS = {
     "run_outcomes": landed.run_outcomes,
     "error_breakdown": landed.error_breakdown,
     "roster_changes": landed.roster_changes,
+    "lookup_health": landed.lookup_health,
+    "profile_versions": landed.profile_versions,
+    "library_changes": catalogue.library_changes,
     "profile_lookup": landed.profile_lookup,
     "report_summary": landed.report_summary,
     "report_details": landed.report_details,
@@ -59,6 +64,7 @@ JOBS = {
     "upsert_profiles": maintenance.upsert_profiles,
     "upsert_snapshots": maintenance.upsert_snapshots,
     "check_constraints": maintenance.check_constraints,
+    "repair_history": maintenance.repair_history,
     "delete_session": maintenance.delete_session,
     "scan_tables": maintenance.scan_tables,
     "export_sessions_json": exports.export_sessions_json,
