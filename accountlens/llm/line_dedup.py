@@ -1,10 +1,11 @@
 """Removal of passages that repeat across documents, by aligning overlapping documents line by line.
 
-Documents overlap when they share the hash of a line. A rare line pairs every two documents that hold
-it; a frequent one pairs each document only with the first that holds it, so the pairs grow with the
-lines and not with their square. Each pair is aligned by patience diff: lines that occur once in either
-document are matched in order, and the matches grow to blocks. Long enough blocks are deleted from the
-later document (the one with the greater doc_id). The first holder of a line never loses it.
+Documents overlap when they share a run of consecutive lines that is just long enough to be deleted. Such
+a run pairs each document with the first that holds it, so the pairs grow with the lines and not with
+their square, and every line of a longer passage lies in one of its runs. Each pair is aligned by patience
+diff: lines that occur once in either document are matched in order, and the matches grow to blocks. Long
+enough blocks are deleted from the later document (the one with the greater doc_id). The first holder of
+a line never loses it.
 """
 
 from __future__ import annotations
@@ -13,19 +14,20 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.llm.shingles import one_by_one
+from accountlens.llm.shingles import mix, one_by_one
 from accountlens.llm.storage import read_table, stored
 
-#: Up to so many documents a line is rare and pairs them all.
-RARE = 6
-#: A line must have so many words to pair documents, and an aligned block to be deleted.
-LINE_WORDS = 4
+#: An aligned block must have so many words to be deleted.
 BLOCK_WORDS = 25
 
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
 
 def _increasing(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, sorted by their first part, in which the second part increases too."""
@@ -76,6 +78,37 @@ def align(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
     return merged
 
 
+def shortest_runs(lines: np.ndarray, words: np.ndarray, bounds: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, end and hash of the shortest runs of at least ``least`` words from each line and up to each line.
+
+    ``bounds`` says where each document's lines begin, and where the last one's end. A common passage of
+    at least ``least`` words is covered by those of its runs that lie inside it.
+    """
+    total, line = np.concatenate([[0], np.cumsum(words, dtype=np.int64)]), np.arange(len(words))
+    doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    end = np.searchsorted(total, total[:-1] + least)
+    first = np.searchsorted(total, total[1:] - least, side="right") - 1
+    onward, back = end <= bounds[doc + 1], first >= bounds[doc]
+    packed = np.unique(np.concatenate([line[onward] << 32 | end[onward], first[back] << 32 | line[back] + 1]))
+    first, end = packed >> 32, packed & 0xFFFFFFFF
+    up, down = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(lines), x)])) for x in (_BASE, _BASE_INVERSE))
+    value = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(lines.view(np.uint64)) * up[:-1])])
+    return first, end, mix((value[end] - value[first]) * down[first] + (end - first).astype(np.uint64)).view(np.int64)
+
+
+def _keyed(block_words: int):
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hashes of each document's runs."""
+        for batch in one_by_one(batches):
+            bounds = np.concatenate([[0], np.cumsum(batch["lines"].value_lengths().to_numpy())])
+            lines, words = (batch[c].flatten().to_numpy() for c in ("lines", "words"))
+            first, _, runs = shortest_runs(lines, words, bounds, block_words)
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(first, bounds).astype(np.int32)), pa.array(runs))
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["doc"], lists], ["row", "doc", "runs"])
+
+    return keyed
+
+
 def _aligned(block_words: int):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in one_by_one(batches):
@@ -90,7 +123,7 @@ def _aligned(block_words: int):
     return aligned
 
 
-def remove_repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS, block_words: int = BLOCK_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with each passage of at least ``block_words`` words kept only where it first occurs.
 
     Adds ``lines_removed``; replaces ``text``. Lines compare without outer blanks. A document whose
@@ -104,18 +137,12 @@ def remove_repeated_passages(docs: DataFrame, line_words: int = LINE_WORDS, bloc
         F.transform(split, lambda x: F.size(F.split(F.trim(x), r"\s+"))).alias("words"),
     )
     lined = stored(lined.dropDuplicates(["row"]), "lines")
-    held = (
-        lined.select("row", "doc", F.explode(F.array_distinct(F.arrays_zip("lines", "words"))).alias("x"))
-        .where(F.col("x.words") >= line_words)
-        .select("row", "doc", F.col("x.lines").alias("line"))
-    )
-    holder = F.struct("doc", "row")
-    shared = held.groupBy("line").agg(F.count(F.lit(1)).alias("holders"), F.min(holder).alias("first")).where("holders > 1")
-    held = held.join(shared, "line").select("line", holder.alias("own"), "holders", "first")
-    rare = held.where(F.col("holders") <= RARE)
+    kinds = f"row bigint, doc {lined.schema['doc'].dataType.simpleString()}, runs array<bigint>"
+    held = lined.select("row", "doc", "lines", "words").mapInArrow(_keyed(block_words), kinds)
+    held = held.select(F.struct("doc", "row").alias("own"), F.explode(F.array_distinct("runs")).alias("run"))
+    shared = held.groupBy("run").agg(F.count(F.lit(1)).alias("holders"), F.min("own").alias("earlier")).where("holders > 1")
     pairs = (
-        held.select("own", F.col("first").alias("earlier"))
-        .union(rare.select("line", "own").join(rare.select("line", F.col("own").alias("earlier")), "line").select("own", "earlier"))
+        held.join(shared, "run")
         .where("earlier.doc < own.doc")
         .select(F.col("own.row").alias("row"), F.col("earlier.row").alias("earlier"))
         .distinct()

@@ -91,6 +91,18 @@ def test_passages_stay_with_their_first_holder(spark):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def _left(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    return [r.text for r in line_dedup.remove_repeated_passages(docs).orderBy("doc_id").collect()]
+
+
+def test_passages_of_frequent_lines_are_found(spark):
+    lines = [" ".join(f"p{i}{j}" for j in range(20)) for i in range(3)]
+    # The first holders have the lines singly, so only the documents after them share the passage.
+    got = _left(spark, [*lines, *(f"own {i}\n" + "\n".join(lines) for i in range(8))])
+    assert got == [*lines, "own 0\n" + "\n".join(lines), *(f"own {i}" for i in range(1, 8))]
+
+
 def test_alignment_blocks_match_and_keep_order():
     rng = random.Random(5)
     for _ in range(300):
