@@ -4,8 +4,9 @@ Documents overlap when they share a run of consecutive lines that is just long e
 a run pairs each document with the first that holds it, so the pairs grow with the lines and not with
 their square, and every line of a longer passage lies in one of its runs. Each pair is aligned by patience
 diff: lines that occur once in either document are matched in order, and the matches grow to blocks. Long
-enough blocks are deleted from the later document (the one with the greater doc_id). The first holder of
-a line never loses it.
+enough blocks are deleted from the later document (the one with the greater doc_id). Passages that the
+alignment can't match, since they moved or recur, are then found by their runs. The first holder of a line
+never loses it.
 """
 
 from __future__ import annotations
@@ -109,15 +110,31 @@ def _keyed(block_words: int):
     return keyed
 
 
+def repeated(a: list[int], b: list[int], words: list[int], least: int) -> list[int]:
+    """Lines of ``a`` in passages of at least ``least`` words that ``b`` holds too, in any order and number."""
+    gone = np.zeros(len(a), dtype=bool)
+    for i, _, n in align(a, b):
+        gone[i : i + n] |= sum(words[i : i + n]) >= least
+    held = set(b)
+    if any(x in held for x, done in zip(a, gone.tolist(), strict=True) if not done):
+        # A line that only b holds has no size here; no run through it can be one of a's.
+        size = dict(zip(a, words, strict=True))
+        sides = ((a, words), (b, [size.get(x, 0) for x in b]))
+        (first, end, own), (_, _, other) = (
+            shortest_runs(np.array(x, dtype=np.int64), np.array(n, dtype=np.int64), np.array([0, len(x)]), least) for x, n in sides
+        )
+        both, edges = np.isin(own, other), np.zeros(len(a) + 1, dtype=np.int64)
+        np.add.at(edges, first[both], 1)
+        np.add.at(edges, end[both], -1)
+        gone |= np.cumsum(edges)[:-1] > 0
+    return np.flatnonzero(gone).tolist()
+
+
 def _aligned(block_words: int):
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in one_by_one(batches):
-            dropped = []
-            columns = (batch[c] for c in ("lines", "words", "lines_earlier"))
-            for lines, words, earlier in zip(*columns, strict=True):
-                size = words.as_py()
-                blocks = align(lines.as_py(), earlier.as_py())
-                dropped.append([k for i, _, n in blocks if sum(size[i : i + n]) >= block_words for k in range(i, i + n)])
+            columns = (batch[c] for c in ("lines", "lines_earlier", "words"))
+            dropped = [repeated(*(x.as_py() for x in pair), block_words) for pair in zip(*columns, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(dropped, pa.list_(pa.int32()))], ["row", "dropped"])
 
     return aligned

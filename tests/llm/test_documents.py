@@ -103,6 +103,22 @@ def test_passages_of_frequent_lines_are_found(spark):
     assert got == [*lines, "own 0\n" + "\n".join(lines), *(f"own {i}" for i in range(1, 8))]
 
 
+def test_moved_and_recurring_passages_are_found(spark):
+    p, q = ("\n".join(" ".join(f"{x}{i}{j}" for j in range(15)) for i in range(3)) for x in "pq")
+    got = _left(spark, [f"{p}\n{q}", f"{q}\n{p}", f"own a\n{p}\nown b\n{p}\nown c"])
+    assert got == [f"{p}\n{q}", "", "own a\nown b\nown c"]
+
+
+def test_repeated_lines_equal_all_runs():
+    rng = random.Random(6)
+    for _ in range(500):
+        a, b = ([rng.randrange(6) for _ in range(rng.randrange(25))] for _ in "ab")
+        words = [3 * x for x in a]
+        runs = [(i, j) for i in range(len(a)) for j in range(i + 1, len(a) + 1) if sum(words[i:j]) >= 25]
+        want = {k for i, j in runs if any(a[i:j] == b[m : m + j - i] for m in range(len(b))) for k in range(i, j)}
+        assert line_dedup.repeated(a, b, words, 25) == sorted(want)
+
+
 def test_alignment_blocks_match_and_keep_order():
     rng = random.Random(5)
     for _ in range(300):
