@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.llm.shingles import mix, one_by_one
@@ -26,6 +26,12 @@ from accountlens.llm.storage import read_table, stored
 #: An aligned block must have so many words to be deleted.
 BLOCK_WORDS = 25
 
+#: Scripts without blanks between words: Chinese and Japanese, and Thai, Lao, Tibetan, Burmese and Khmer.
+#: They count by characters, at about a word's length.
+_WIDE = r"\u2E80-\u9FFF\uF900-\uFAFF\uFF00-\uFFEF\x{20000}-\x{3FFFF}"
+_JOINED = r"\u0E00-\u109F\u1780-\u17FF"
+WORD = rf"[{_WIDE}]{{1,2}}|[{_JOINED}]{{1,5}}|[^\s{_WIDE}{_JOINED}]++"
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -140,9 +146,16 @@ def _aligned(block_words: int):
     return aligned
 
 
+def _words(line: Column) -> Column:
+    """Words of a line without outer blanks. Most lines have blanks between words and need only be split."""
+    spaced = F.when(line == "", 0).otherwise(F.size(F.split(line, r"\s+")))
+    return F.when(line.rlike(f"[{_WIDE}{_JOINED}]"), F.regexp_count(line, F.lit(WORD))).otherwise(spaced)
+
+
 def remove_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with each passage of at least ``block_words`` words kept only where it first occurs.
 
+    Blank lines have no words. Text in scripts without blanks between words is measured by its characters.
     Adds ``lines_removed``; replaces ``text``. Lines compare without outer blanks. A document whose
     every line goes has the empty text. Null texts and rows with a null doc_id stay as they are. Equal
     rows count as one document, so a repeated row loses nothing to its twin.
@@ -151,7 +164,7 @@ def remove_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) ->
     split = F.split("text", "\n", -1)
     lined = docs.where("doc_id is not null and text is not null").select(
         "row", F.col("doc_id").alias("doc"), F.transform(split, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
-        F.transform(split, lambda x: F.size(F.split(F.trim(x), r"\s+"))).alias("words"),
+        F.transform(split, lambda x: _words(F.trim(x))).alias("words"),
     )
     lined = stored(lined.dropDuplicates(["row"]), "lines")
     kinds = f"row bigint, doc {lined.schema['doc'].dataType.simpleString()}, runs array<bigint>"

@@ -119,6 +119,14 @@ def test_repeated_lines_equal_all_runs():
         assert line_dedup.repeated(a, b, words, 25) == sorted(want)
 
 
+def test_short_lines_and_scripts_without_blanks_are_found(spark):
+    verse = "\n".join(f"short line{i}" for i in range(20))
+    # Invented strings of Chinese and Thai letters.
+    chinese, thai = ("".join(chr(start + i % 40) for i in range(200)) for start in (0x4E00, 0x0E01))
+    passages = [verse, chinese, thai]
+    assert _left(spark, [*passages, *(f"own\n{x}" for x in passages), "\n" * 40, "\n" * 40]) == [*passages, *["own"] * 3, *["\n" * 40] * 2]
+
+
 def test_alignment_blocks_match_and_keep_order():
     rng = random.Random(5)
     for _ in range(300):
