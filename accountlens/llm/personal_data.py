@@ -31,8 +31,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: Generators of secrets: the value of an assignment, and, in texts with digits, a run that words seldom reach.
 CUE = r"(?i:token|secret|password|passwd|api[_-]?key|key|auth)"
-VALUE = r"""[^\s"'<>,;]{8,256}"""
-RUN = r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,256}(?![A-Za-z0-9_/+=-])"
+VALUE = r"""[^\s"'<>,;]{8,}+"""
+RUN = r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}+"
 
 FEATURES = ["length", "digits", "upper", "lower", "other", "switches", "distinct", "cue", "quoted"]
 TRAINING_ROWS = 4000
@@ -93,7 +93,7 @@ def _features(text: Column, before: Column) -> list[Column]:
     return [
         length, part("0-9"), part("A-Z"), part("a-z"), part("^A-Za-z0-9"),
         F.regexp_count(text, F.lit("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])")) / length,
-        F.size(F.array_distinct(F.split(text, ""))) / length,
+        F.size(F.array_distinct(F.split(text, ""))) / F.least(length, F.lit(64.0)),
         before.rlike(CUE + r"""["']?\s*[:=]\s*["']?$""").cast("double"), before.rlike("""["']$""").cast("double"),
     ]
 
@@ -103,13 +103,15 @@ def made_candidates(spark: SparkSession, rows: int = TRAINING_ROWS, seed: int =
     draw = lambda salt, n: F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), "id"), F.lit(n)).cast("int")
     sha = F.sha2(F.concat(F.lit(f"{seed}-"), F.col("id").cast("string")).cast("binary"), 256)
     base64 = F.regexp_replace(F.base64(F.unhex(sha)), "=", "")
+    long = F.array_join(F.transform(F.sequence(F.lit(1), draw("l", 30) + 3), lambda i: F.regexp_replace(F.base64(F.unhex(F.sha2(F.concat(sha, i.cast("string")).cast("binary"), 256))), "=", "")), "")
     syllables = F.array(*(F.lit(x) for x in ("an", "ber", "con", "de", "el", "for", "gen", "in", "keit", "lo", "ment", "on", "ra", "schaft", "tion", "ver")))
     word = F.array_join(F.transform(F.sequence(F.lit(1), draw("n", 6) + 4), lambda i: F.element_at(syllables, (F.pmod(F.xxhash64("id", i), F.lit(16)) + 1).cast("int"))), "")
     number = F.regexp_replace(sha, "[a-f]", "7")
-    secrets = [F.substring(sha, 1, 32), F.substring(sha, 1, 40), sha, base64, F.concat(F.lit("sk_"), F.substring(base64, 1, 24)), F.substring(base64, 5, 20)]
+    secrets = [F.substring(sha, 1, 32), F.substring(sha, 1, 40), sha, base64, F.concat(F.lit("sk_"), F.substring(base64, 1, 24)), F.substring(base64, 5, 20), long]
     plain = [
         word, F.initcap(word), F.upper(word), F.concat(word, F.lit("-"), F.reverse(word)), F.substring(number, 1, 16), F.substring(number, 1, 19),
         F.concat(F.lit("2024-05-"), F.substring(number, 1, 2), F.lit("-"), word), F.concat(word, F.lit("/"), word, F.substring(number, 1, 2)), F.repeat(F.lit("-="), 12), F.repeat(F.substring(sha, 1, 1), 24),
+        F.repeat(F.concat(word, F.lit("-"), F.substring(number, 1, 1), F.lit("/")), 12), F.repeat(F.lit("-=1"), 150),
     ]
     pick = lambda options, salt: F.element_at(F.array(*options), draw(salt, len(options)) + 1)
     secret = F.col("id") % 2 == 0
@@ -160,26 +162,30 @@ class SecretModel:
 
 
 def _secrets(text: Column, model: SecretModel, taken: list[Column]) -> Column:
-    """Candidates above the threshold that overlap neither a taken span nor a better candidate."""
+    """Candidates above the threshold that overlap neither a taken span nor a better candidate.
+
+    The value after a cue is better than any run that it meets, which may be only a part of it.
+    """
     runs = _matches(text, RUN, "0-9")
     values = _matches(text, rf"""(?<=[:=]["'\x20]{{0,3}}){VALUE}""", ":=")
     near = lambda x: F.substring(text, F.greatest(x["start"] - 19, F.lit(1)), F.least(x["start"], F.lit(20)))
     cued = F.filter(values, lambda x: near(x).rlike(CUE + r"""["']?\s*[:=]\s*["']?$"""))
-    scored = F.transform(F.concat(runs, cued), lambda x: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), F.array(*(f.cast("double") for f in _features(x["text"], near(x)))).alias("features"),
+    marked = lambda found, cue: F.transform(found, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["text"].alias("text"), F.lit(cue).alias("cued")))
+    scored = F.transform(F.concat(marked(runs, 0), marked(cued, 1)), lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), x["cued"].alias("cued"), F.array(*(f.cast("double") for f in _features(x["text"], near(x)))).alias("features"),
     ))
-    scored = F.transform(scored, lambda x: F.struct(model.score(x["features"]).alias("score"), x["start"].alias("start"), x["end"].alias("end")))
+    scored = F.transform(scored, lambda x: F.struct(model.score(x["features"]).alias("score"), x["start"].alias("start"), x["end"].alias("end"), x["cued"].alias("cued")))
     good = F.array_distinct(F.filter(scored, lambda x: x["score"] > model.threshold))
     meets = lambda x, y: (x["start"] < y["end"]) & (y["start"] < x["end"])
     free = F.filter(good, lambda x: ~reduce(lambda a, b: a | b, (F.exists(t, lambda y: meets(x, y)) for t in taken)))
     # One left-to-right pass keeps the better of two overlapping candidates.
-    none = F.expr("cast(array() as array<struct<start:int,end:int,score:double>>)")
-    ordered = F.array_sort(F.transform(free, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["score"].alias("score"))))
+    none = F.expr("cast(array() as array<struct<start:int,end:int,rank:struct<cued:int,score:double>>>)")
+    ordered = F.array_sort(F.transform(free, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.struct(x["cued"].alias("cued"), x["score"].alias("score")).alias("rank"))))
 
     def add(done: Column, x: Column) -> Column:
         last = F.try_element_at(done, F.lit(-1))
         return F.when(last.isNull() | (last["end"] <= x["start"]), F.concat(done, F.array(x))).when(
-            x["score"] > last["score"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(x))
+            x["rank"] > last["rank"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(x))
         ).otherwise(done)
 
     return F.aggregate(ordered, none, add)

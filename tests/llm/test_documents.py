@@ -223,3 +223,13 @@ def test_secrets_are_told_from_words(spark):
     rows = [(1, f'the token = "{key}" ends'), (2, "Donaudampfschifffahrtsgesellschaft 12 und mehr"), (3, "1234567890123456 ok")]
     found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), personal_data.SecretModel.fit(spark))
     assert {r.doc_id: [r.text[a:b] for a, b in r.found.secret] for r in found.collect()} == {1: [key], 2: [], 3: []}
+
+
+def test_long_secrets_are_found_whole(spark):
+    rng = random.Random(13)
+    # Made-up signatures and a signed token.
+    made = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n)) for n in (342, 1600, 40, 400, 342)]
+    secrets = [made[0], made[1], ".".join(made[2:])]
+    rows = [(0, f"signed {secrets[0]} here"), (1, f'key: "{secrets[1]}" ends'), (2, f"token={secrets[2]} ends"), (3, "-" * 2000 + "1")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), personal_data.SecretModel.fit(spark))
+    assert {r.doc_id: [r.text[a:b] for a, b in r.found.secret] for r in found.collect()} == {0: secrets[:1], 1: secrets[1:2], 2: secrets[2:], 3: []}
