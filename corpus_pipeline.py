@@ -30,9 +30,17 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates: that with the smallest doc_id."""
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keep one document of each group of near-duplicates: that with the smallest doc_id.
+
+    Different texts with one doc_id are documents of their own; equal rows are one. Rows with a null doc_id
+    all stay.
+    """
+    named = docs.where("doc_id is not null").withColumn("row", F.xxhash64("doc_id", "text"))
+    found = near_duplicates(named.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    groups = named.select("row", "doc_id").distinct().join(found.distinct(), "row").groupBy("component_id")
+    kept = groups.agg(F.min(F.struct("doc_id", "row")).alias("first")).select("first.row")
+    left = named.join(kept, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    return left.union(docs.where("doc_id is null"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

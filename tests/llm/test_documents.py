@@ -11,6 +11,7 @@ from array import array
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from accountlens.llm import language, line_dedup, mixing, ngram_join, packing, personal_data
 
 DOCS = "doc_id bigint, text string, lang string, source string"
@@ -69,6 +70,13 @@ def test_near_duplicates_of_no_and_repeated_rows(spark):
     assert ngram_join.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_only_near_duplicates_are_dropped(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other text here"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "text without id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[2], *rows[4:]], key=str)
+
+
 def test_languages_are_told_apart(spark):
     rng, parts = random.Random(3), {"xa": ["ka", "lo", "mi"], "xb": ["sch", "ung", "er"], "xc": ["ção", "nh", "ei"]}
     rows = [(i, " ".join("".join(rng.choices(p, k=3)) for _ in range(30)), lang) for i in range(240) for lang, p in [rng.choice(list(parts.items()))]]
