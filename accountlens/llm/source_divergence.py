@@ -41,25 +41,30 @@ def count_terms(docs: DataFrame) -> DataFrame:
     names = ["lang", "source", "term", "occurrences", "documents"]
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        occurrences, documents = defaultdict(Counter), defaultdict(Counter)
-
-        def held() -> pa.RecordBatch:
-            rows = [(*group, term, n, documents[group][term]) for group, terms in occurrences.items() for term, n in terms.items()]
-            occurrences.clear()
-            documents.clear()
-            kinds = [pa.string()] * 3 + [pa.int64()] * 2
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
+        groups = defaultdict(lambda: (Counter(), Counter()))
+        size = 0
+
+        def held() -> Iterator[pa.RecordBatch]:
+            for (lang, source), (occurrences, documents) in groups.items():
+                n = len(occurrences)
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(lang, n), pa.repeat(source, n), pa.array(occurrences, pa.string(), size=n), pa.array(occurrences.values(), pa.int64(), size=n),
+                    pa.array(map(documents.__getitem__, occurrences), pa.int64(), size=n),
+                ], names)
+            groups.clear()
 
         for batch in one_by_one(batches):
             for lang, source, text in zip(*(batch[c] for c in ("lang", "source", "text")), strict=True):
                 terms = TERM.findall(text.as_py().encode().lower())
-                group = lang.as_py(), source.as_py()
-                occurrences[group].update(terms)
-                documents[group].update(set(terms))
-                if sum(map(len, occurrences.values())) > HELD_TERMS:
-                    yield held()
-        yield held()
+                occurrences, documents = groups[lang.as_py(), source.as_py()]
+                size -= len(occurrences)
+                occurrences.update(terms)
+                documents.update(set(terms))
+                size += len(occurrences)
+                if size > HELD_TERMS:
+                    yield from held()
+                    size = 0
+        yield from held()
 
     return docs.select("lang", "source", "text").mapInArrow(counted, "lang string, source string, term string, occurrences bigint, documents bigint")
 
