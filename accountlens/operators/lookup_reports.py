@@ -47,6 +47,12 @@ def lookup_health(runs: DataFrame, names: DataFrame, accounts: DataFrame, vanity
     return every.join(counts, ["session_id", "endpoint"], "left").fillna(0, ["lookups", ANSWERED, FAILED, MISSING])
 
 
+def observed_details(found: DataFrame) -> DataFrame:
+    """The details of real player summaries of accounts that were taken in, from ``lookups`` output."""
+    seen = found.filter((F.col("outcome") == D.OUTCOME_PLAYER) & A.lookup_error(F.col("steam_id")).isNull())
+    return seen.select("session_id", "steam_id", *DETAILS)
+
+
 def profile_versions(found: DataFrame, runs: DataFrame) -> DataFrame:
     """The spans of runs over which an account's name, country, avatar and link stayed the same.
 
@@ -54,8 +60,7 @@ def profile_versions(found: DataFrame, runs: DataFrame) -> DataFrame:
     placeholders of failed lookups don't. A value that comes back later starts a new version. An
     account has one row per run, so its window is no longer than the list of runs.
     """
-    seen = found.filter((F.col("outcome") == D.OUTCOME_PLAYER) & A.lookup_error(F.col("steam_id")).isNull())
-    seen = seen.select("session_id", "steam_id", *DETAILS).join(runs.select("session_id", "parse_time"), "session_id")
+    seen = observed_details(found).join(runs.select("session_id", "parse_time"), "session_id")
     by_run = Window.partitionBy("steam_id").orderBy("session_id")
     same = F.lag("session_id").over(by_run).isNotNull()
     for c in DETAILS:

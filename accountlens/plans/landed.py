@@ -183,7 +183,7 @@ def roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.roster_changes(keys, runs)
 
 
-def _manifested_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
+def manifested_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, ...]:
     """The manifested runs, their inputs, and their replies to vanity names and to accounts."""
     t = Tables(spark, tables_dir)
     runs = landed_runs(t)
@@ -197,7 +197,7 @@ def lookup_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Failed lookups take default values, so a run's own counters don't show them.
     """
-    runs, accounts, vanity, replies = _manifested_lookups(spark, tables_dir)
+    runs, accounts, vanity, replies = manifested_lookups(spark, tables_dir)
     names = resolve_vanity(identify(distinct_accounts(accounts)), vanity).select("session_id", "vanity_name")
     keys = A.lookup_keys(A.identified_inputs(accounts, vanity))
     return L.lookup_health(runs, names, keys, vanity, replies)
@@ -205,5 +205,5 @@ def lookup_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history of each account's name, country, avatar and link, of which profiles keep only the latest."""
-    runs, accounts, vanity, replies = _manifested_lookups(spark, tables_dir)
+    runs, accounts, vanity, replies = manifested_lookups(spark, tables_dir)
     return L.profile_versions(A.lookups(A.lookup_keys(A.identified_inputs(accounts, vanity)), replies), runs)

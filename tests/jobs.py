@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from accountlens.plans import catalogue, display, exports, history, ingest, landed, maintenance, scalars
+from accountlens.plans import catalogue, display, exports, history, ingest, landed, maintenance, scalars, trends, upkeep
 from accountlens.streaming import incremental
 
 JOBS = {
@@ -21,6 +21,10 @@ JOBS = {
     "derived_columns": history.derived_columns,
     "value_quantiles": history.value_quantiles,
     "portfolio_value": history.portfolio_value,
+    "fill_outages": trends.fill_outages,
+    "account_retention": trends.account_retention,
+    "countries_at_run": trends.countries_at_run,
+    "refresh_summaries": upkeep.refresh_summaries,
     "value_by_account": display.value_by_account,
     "games_by_account": display.games_by_account,
     "level_series": display.level_series,
