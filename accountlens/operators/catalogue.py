@@ -7,6 +7,9 @@ listed by most accounts is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -188,3 +191,25 @@ def library_changes(listed: DataFrame) -> DataFrame:
     ))
     changes = held.select("steam_id", "app_id", "name", F.explode(F.array_compact(F.array(added, removed))).alias("x"))
     return changes.select("x.session_id", "x.prev_session_id", "steam_id", "app_id", "x.change", "name")
+
+
+def games_owned_together(account_games: DataFrame, min_share: float, min_owners: int = 3) -> DataFrame:
+    """Sets of two or more games that at least ``min_share`` of all accounts own in full, and ``min_owners``.
+
+    ``account_games`` is ``upsert_profile_games`` output. Frequent sets are mined from one list of games per
+    account by pattern growth, which shares out the work by game. ``lift`` tells how much more often the set is
+    owned than its games' shares would give by chance.
+    """
+    baskets = account_games.groupBy("steam_id").agg(F.sort_array(F.collect_set("app_id")).alias("items"))
+    accounts = baskets.count()
+    least = max(min_owners, math.ceil(min_share * accounts - 1e-9))
+    if accounts < least:
+        return baskets.sparkSession.createDataFrame([], "app_ids array<int>, owners bigint, share double, lift double")
+    # Half an owner less keeps rounding from raising the bound; the exact one follows.
+    mined = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / accounts).fit(baskets).freqItemsets
+    sets = mined.where(F.col("freq") >= least).select(F.sort_array("items").alias("app_ids"), F.col("freq").alias("owners")).persist()
+    # No more single games can be frequent than the mean library holds, divided by the least share.
+    shares = sets.where(F.size("app_ids") == 1).agg(F.map_from_entries(F.collect_list(F.struct(F.col("app_ids")[0], F.col("owners") / accounts)))).scalar()
+    by_chance = F.aggregate("app_ids", F.lit(1.0), lambda product, game: product * F.element_at(F.col("shares"), game))
+    share = F.col("owners") / accounts
+    return sets.where(F.size("app_ids") > 1).withColumn("shares", shares).select("app_ids", "owners", share.alias("share"), (share / by_chance).alias("lift"))

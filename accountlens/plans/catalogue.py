@@ -97,3 +97,8 @@ def library_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     successes = A.successes(manifested_attempts(t, landed_runs(t)))
     return C.library_changes(_staged_listed(spark, t, successes, scratch_location(spark, "library")))
+
+
+def games_owned_together(spark: SparkSession, tables_dir: str, min_share: float = 0.2) -> DataFrame:
+    """Sets of games that many tracked accounts own together, and how far that exceeds chance."""
+    return C.games_owned_together(upsert_profile_games(spark, tables_dir), min_share)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from accountlens.plans import catalogue, display, exports, history, ingest, landed, maintenance, scalars, trends, upkeep
-from accountlens.streaming import incremental
+from accountlens.streaming import alerts, completeness, incremental
 
 JOBS = {
     "session_summary": history.session_summary,
@@ -73,5 +73,7 @@ JOBS = {
     "scan_tables": maintenance.scan_tables,
     "export_sessions_json": exports.export_sessions_json,
     "ingest_session": ingest.ingest_session,
+    "run_completeness": completeness.run_completeness,
+    "account_alerts": alerts.account_alerts,
     "incremental_ingest": incremental.incremental_ingest,
 }

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
+import math
+from itertools import combinations
 
 import pytest
 
+from accountlens.operators import catalogue as C
 from accountlens.plans import catalogue, landed
 from comparison import data_dir
 
@@ -153,3 +157,25 @@ def test_playtime_trend_sums_each_reply(spark, scale):
     got = {(r["session_id"], r["steam_id"]): (r["playtime_forever"], r["playtime_2weeks"]) for r in rows}
     assert len(got) == len(rows) and got == want
     assert all(r["parse_time"] == times[r["session_id"]] for r in rows)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_games_owned_together_equal_all_subsets(spark, seed):
+    rng = random.Random(seed)
+    libraries = {f"a{i}": {g for g in range(7) if rng.random() < 0.9 - g / 9} for i in range(20)}
+    owned = [(account, game) for account, games in libraries.items() for game in games]
+    accounts = len({account for account, _ in owned})
+    share = lambda games: sum(set(games) <= x for x in libraries.values()) / accounts
+    expected = {}
+    for size in range(2, 8):
+        for games in combinations(range(7), size):
+            if share(games) >= 0.2 and share(games) * accounts >= 3:
+                expected[games] = (round(share(games) * accounts), share(games), share(games) / math.prod(share([g]) for g in games))
+    rows = C.games_owned_together(spark.createDataFrame(owned, "steam_id string, app_id int"), 0.2).collect()
+    assert {tuple(r.app_ids): tuple(r)[1:] for r in rows} == {k: pytest.approx(v) for k, v in expected.items()}
+    assert len(rows) == len(expected) > 0
+
+
+def test_no_games_are_owned_together_by_few_accounts(spark):
+    few = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("b", 2)], "steam_id string, app_id int")
+    assert C.games_owned_together(few, 0.2).collect() == C.games_owned_together(few.limit(0), 0.2).collect() == []
