@@ -36,8 +36,9 @@ WORDS = 5
 SIMILARITY_PERCENT = 80
 #: Sets sharing a segment: beyond this many, the segment gives a cluster and no pairs.
 COMMON = 48
-#: Sets per side of a comparison on real sets.
+#: Sets per side of a comparison on real sets, and n-grams (8 bytes each).
 BLOCK = 1024
+BLOCK_GRAMS = 4_000_000
 #: Bits of the filter that picks the documents whose sets are needed again.
 FILTER_BITS = 24
 #: Index entries that a task gathers before it hands them on.
@@ -302,6 +303,8 @@ def _verify(percent: int):
         sets = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in grams]
         size = np.array([len(s) for s in sets])
         rows, columns = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
+        if not len(rows) or not len(columns):
+            return pa.table({"a": doc[:0], "b": doc[:0]})
         both = _shared([sets[i] for i in rows], [sets[j] for j in columns])
         union = size[rows][:, None] + size[columns][None, :] - both
         r, c = np.nonzero(100 * both >= percent * union)
@@ -381,8 +384,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
 
     wanted = _bitmap(nodes.join(clusters, F.col("key") == F.col("node"), "left_semi").select(place))
     sets = texts.where("doc_id is not null").select("text", place).mapInArrow(_sets(words, wanted), "key bigint, grams binary")
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    placed = clusters.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    # Clusters also hold common entries, which are no sets.
+    members = stored(clusters.join(nodes.select(F.col("key").alias("node"), "n"), "node"), "members")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n") / BLOCK_GRAMS)).cast("int").alias("blocks")
+    placed = members.join(members.groupBy("component").agg(blocks), "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     # A cluster of one block meets itself; of more, each block meets each other once.
     pairs = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(
         F.least("own", o).alias("i"), F.greatest("own", o).alias("j"),
