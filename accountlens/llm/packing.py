@@ -8,8 +8,6 @@ sequence ends. Each task packs its own rows as they stream by, holding a bounded
 
 from __future__ import annotations
 
-import base64
-import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,10 +20,9 @@ from pyspark.sql import functions as F
 
 from accountlens.llm.shingles import one_by_one
 from accountlens.llm.storage import read_table
+from accountlens.llm.vocabulary import vocabulary
 
 END = 1
-#: The vocabulary's split of text into pieces, written so that no branch is tried twice.
-PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 @dataclass(frozen=True)
@@ -44,12 +41,12 @@ class Packer:
     An example is a number of tokens of which the first ``quiet`` ones bear no loss.
     """
 
-    POOL = 1024
-
     def __init__(self, limits: Limits) -> None:
         self.limits = limits
+        #: Even pieces of one token can fill a sequence.
+        self.pool = max(1024, min(limits.segments, limits.tokens))
         self.examples: list = []
-        self.start, self.end, self.quiet = (np.zeros(self.POOL + 1, dtype=np.int64) for _ in range(3))
+        self.start, self.end, self.quiet = (np.zeros(self.pool + 1, dtype=np.int64) for _ in range(3))
         self.waiting = self.sequence = 0
 
     def add(self, example: object, tokens: int, quiet: int = 0) -> Iterator[list]:
@@ -59,7 +56,7 @@ class Packer:
         self.examples.append(example)
         self.start[at], self.end[at], self.quiet[at] = 0, tokens, quiet
         self.waiting += tokens
-        while len(self.examples) >= self.POOL or self.waiting >= 64 * self.limits.tokens:
+        while len(self.examples) >= self.pool or self.waiting >= 64 * self.limits.tokens:
             yield self._sequence(self.limits.tokens)
 
     def close(self) -> Iterator[list]:
@@ -105,20 +102,6 @@ class Packer:
         return pieces
 
 
-_ENCODERS: dict = {}
-
-
-def encoder(folder: str):
-    """The byte-level vocabulary of 50k entries in ``folder``, loaded once a process."""
-    if folder not in _ENCODERS:
-        import tiktoken
-
-        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
-            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
-        _ENCODERS[folder] = tiktoken.Encoding("byte_bpe_50k", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return _ENCODERS[folder]
-
-
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -134,7 +117,7 @@ def pack_texts(docs: DataFrame, limits: Limits = Limits(), folder: str | None =
     prompted = "prompt" in docs.columns
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(folder or os.environ["TOKENIZER_DIR"]).encode_ordinary
+        encode = vocabulary(folder).ids
         packer, first = Packer(limits), TaskContext.get().partitionId() << 32
         rows: list[tuple] = []
 
@@ -166,5 +149,5 @@ def pack_texts(docs: DataFrame, limits: Limits = Limits(), folder: str | None =
 
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack every document into sequences of 2048 tokens; a checksum stands for each piece's token ids."""
-    pieces = pack_texts(read_table(spark, tables_dir, "documents"))
+    pieces = pack_texts(read_table(spark, tables_dir, "documents"), Limits(segments=2048))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
