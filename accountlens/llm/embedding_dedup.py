@@ -1,8 +1,10 @@
 """Near-duplicate vectors: spherical k-means cells, and exact cosines within each cell.
 
-Each vector is at home in the cell of its nearest centroid and visits the cells whose centroids are
-almost as near, so a pair on either side of a border is still compared. Cells are compared in blocks of
-bounded size. Equal vectors of one label are compared once and counted as often as they occur.
+Each vector is at home in the cell of its nearest centroid and visits cells whose centroids are almost as
+near, so a pair on either side of a border is still compared. For unit vectors v and w at home with the
+centroids c and d, the two gaps v(c - d) and w(d - c) add up to (v - w)(c - d), at most |v - w| |c - d|. So one
+of the two is at most half of that, and that vector visits the other's cell: no linked pair is missed. Cells
+are compared in blocks of bounded size. Equal vectors of one label are compared once and counted as often as they occur.
 
 The centroids come from a sample of at most SAMPLE vectors; every vector is assigned and compared.
 """
@@ -24,8 +26,6 @@ SAMPLE = 20_000
 #: Vectors per centroid, and per side of a comparison.
 CELL = 4096
 BLOCK = 2048
-#: A vector visits the cells whose cosine is within this of its best.
-MARGIN = 0.2
 
 
 def finite(vector: Column) -> Column:
@@ -54,13 +54,17 @@ def spherical_kmeans(vectors: np.ndarray, k: int, rounds: int = 10) -> np.ndarra
     return centres
 
 
-def _place(centres: np.ndarray, margin: float):
+def _place(centres: np.ndarray, cosine: float):
+    # Linked vectors are at most this far apart; a little more covers rounding.
+    apart = np.sqrt(max(2 - 2 * cosine, 0)) + 1e-6
+    gaps = apart / 2 * np.linalg.norm(centres[:, None] - centres[None], axis=2) + 1e-9
+
     def placed(batches):
         for batch in batches:
             like = _unit(batch["embedding"], centres.shape[1]) @ centres.T
             home = np.argmax(like, axis=1)
-            near = like >= like[np.arange(len(home)), home][:, None] - margin
-            cells = pa.array([np.flatnonzero(row).astype(np.int32) for row in near], pa.list_(pa.int32()))
+            best = like[np.arange(len(home)), home]
+            cells = pa.array([np.flatnonzero(x >= b - gaps[h]).astype(np.int32) for x, b, h in zip(like, best, home)], pa.list_(pa.int32()))
             columns = [batch[c] for c in ("key", "label", "embedding", "copies")]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(home.astype(np.int32)), cells], ["key", "label", "embedding", "copies", "home", "cells"])
 
@@ -73,7 +77,8 @@ def _compare(cosine: float):
         rows = rows.sort_by("key")
         cell, width = key[0].as_py(), key[2].as_py()
         name, home, side, copies = (rows[c].to_numpy() for c in ("key", "home", "side", "copies"))
-        vectors, visits = _unit(rows["embedding"], width), [set(x.as_py()) for x in rows["cells"]]
+        vectors, cells = _unit(rows["embedding"], width), rows["cells"].combine_chunks()
+        visits = np.repeat(np.arange(len(name)), cells.value_lengths().to_numpy()) << 32 | cells.flatten().to_numpy()
         left, right = np.flatnonzero(side != 1), np.flatnonzero(side != 0)
         r, c = np.nonzero(vectors[left] @ vectors[right].T >= cosine)
         a, b = left[r], right[c]
@@ -81,7 +86,7 @@ def _compare(cosine: float):
         a, b = a[once], b[once]
         # Two visitors meet in a cell of their own. If each visits the other's home, the lower home counts.
         own, other = np.where(home[a] == cell, a, b), np.where(home[a] == cell, b, a)
-        keep = np.array([home[i] == cell and (home[j] >= cell or home[j] not in visits[i]) for i, j in zip(own, other)], dtype=bool)
+        keep = (home[own] == cell) & ((home[other] >= cell) | ~np.isin(own << 32 | home[other].astype(np.int64), visits))
         a, b = a[keep], b[keep]
         links = np.bincount(a, copies[b], len(name)) + np.bincount(b, copies[a], len(name))
         label = np.arange(len(name))
@@ -98,7 +103,7 @@ def _compare(cosine: float):
     return compared
 
 
-def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, margin: float = MARGIN) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id``, ``kept`` for each row of ``vectors`` (vec_id, embedding, label).
 
     Vectors of one label link when their cosine is at least ``cosine``. ``component_id`` is the smallest
@@ -127,7 +132,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE, margin: f
     kinds = "key bigint, label {}, embedding {}, copies bigint, home int, cells array<int>".format(
         *(vectors.schema[c].dataType.simpleString() for c in ("label", "embedding"))
     )
-    placed = classes.select("key", "label", "embedding", "copies").mapInArrow(_place(centres, margin), kinds)
+    placed = classes.select("key", "label", "embedding", "copies").mapInArrow(_place(centres, cosine), kinds)
     placed = stored(placed.withColumn("width", F.size("embedding")), "cells")
     inside = placed.select("*", F.explode("cells").alias("cell"))
     sizes = inside.groupBy("cell", "label", "width").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
