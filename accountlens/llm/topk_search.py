@@ -46,13 +46,26 @@ def best(query: np.ndarray, postings: np.ndarray, ids: np.ndarray, own: int, k:
     return ids[rest][top], score[top]
 
 
+def best_of_large(query: np.ndarray, values: np.ndarray, ids: np.ndarray, own: int, k: int) -> tuple[np.ndarray, list[int]]:
+    """As ``best``, for numbers whose products doubles can't hold; scores beyond 64 bits count as the nearest bound."""
+    score = [-min(max(x, -(1 << 63)), (1 << 63) - 1) for x in (values.astype(object) @ query.astype(object)).tolist()]
+    top = sorted((s, i) for s, i in zip(score, ids.tolist()) if i != own)[:k]
+    return np.array([i for _, i in top], np.int64), [-s for s, _ in top]
+
+
 def _search(k: int):
     def searched(key: tuple, rows: pa.Table) -> pa.Table:
         ids, asks = rows["vec_id"].to_numpy(), rows["query"].to_numpy(zero_copy_only=False)
-        flat = rows["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-        values = flat.reshape(len(ids), -1)
+        whole = rows["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+        if max(abs(int(whole.max())), abs(int(whole.min()))) ** 2 * whole.shape[1] >= 1 << 53:
+            found = [(ids[i], *best_of_large(whole[i], whole[~asks], ids[~asks], ids[i], k)) for i in np.flatnonzero(asks)]
+            return answers(found)
+        values = whole.astype(np.float64)
         postings, names = np.ascontiguousarray(values[~asks].T), ids[~asks]
         found = [(ids[i], *best(values[i], postings, names, ids[i], k)) for i in np.flatnonzero(asks)] if len(names) else []
+        return answers(found)
+
+    def answers(found: list[tuple]) -> pa.Table:
         return pa.table({
             "query_id": pa.array([q for q, x, _ in found for _ in x], pa.int64()),
             "vec_id": pa.array([v for _, x, _ in found for v in x], pa.int64()),
@@ -88,6 +101,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 def exact_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest vectors of every fiftieth one by the inner product of components in 256ths."""
     rows = read_table(spark, tables_dir, "embeddings").where(finite(F.col("embedding")))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE))
     vectors = rows.select("vec_id", whole.alias("values"))
     return top_k(vectors, vectors.where("vec_id % 50 = 0"))
