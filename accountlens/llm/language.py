@@ -117,7 +117,9 @@ def _fit_one(idf: np.ndarray, k: int):
         vectors, length = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
         centres = _cluster(vectors, k)
         best = np.max(vectors @ centres.T, axis=1)
-        floor = [MARGIN * float(np.quantile(best[length == i], 0.01)) if (length == i).sum() >= 20 else 0.0 for i in range(len(LENGTHS) + 1)]
+        known = {i: MARGIN * float(np.quantile(best[length == i], 0.01)) for i in range(len(LENGTHS) + 1) if (length == i).sum() >= 20}
+        # A length of which there are few texts is judged by the nearest one; longer texts are closer, so the shorter counts.
+        floor = [known[min(known, key=lambda x: (abs(x - i), x))] if known else 0.0 for i in range(len(LENGTHS) + 1)]
         return pa.table({
             "lang": [key[0].as_py()] * len(centres),
             "centre": pa.array([c.astype(np.float32).tobytes() for c in centres], pa.binary()),
@@ -128,7 +130,8 @@ def _fit_one(idf: np.ndarray, k: int):
 
 
 def fit_languages(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CENTROIDS) -> LanguageModel:
-    """Learn from ``labelled`` (doc_id, text, lang). Rows without language or text teach nothing.
+    """Learn from ``labelled`` (doc_id, text, lang). Rows without language or text teach nothing; a model
+    of no rows knows no language.
 
     The sample takes the rows whose hash falls under a share set by the language's row count, so it
     doesn't depend on order or partitioning.
@@ -140,9 +143,10 @@ def fit_languages(labelled: DataFrame, sample: int = SAMPLE, centroids: int = CE
     idf = np.log((1 + texts) / (1 + np.array([seen.get(i, 0) for i in range(BINS)]))).astype(np.float32) + 1
     counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "lang").collect()
     if not counts:
-        raise ValueError("no labelled texts to learn languages from")
+        return LanguageModel([], np.zeros(0, np.int64), np.zeros((0, BINS), np.float32), idf, np.zeros((0, len(LENGTHS) + 1)))
     share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], min(1.0, sample / r["rows"]))))
-    place = F.pmod(F.xxhash64(F.lit(11), "doc_id"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    own = F.when(F.col("doc_id").isNull(), F.xxhash64(F.lit(11), "text")).otherwise(F.xxhash64(F.lit(11), "doc_id"))
+    place = F.pmod(own, F.lit(1 << 20)) / F.lit(float(1 << 20))
     chosen = labelled.where(place < F.element_at(share, F.col("lang")))
     found = chosen.groupBy("lang").applyInArrow(_fit_one(idf, centroids), "lang string, centre binary, floor array<double>").collect()
     order = {r["lang"]: i for i, r in enumerate(counts)}
@@ -161,7 +165,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (greatest cosine, 0 to 1) and ``rejected``.
 
     A null text, and one without any letter, gives ``und``, score 0 and is rejected. Every other text
-    gets the nearest language, the more frequent one on a tie, even if it is rejected. Columns of these
+    gets the nearest language, the more frequent one on a tie, even if it is rejected. A model that knows no
+    language gives ``und`` and score 0, and rejects only texts without letters. Columns of these
     three names are replaced; all others pass through. No row is dropped.
     """
     docs = docs.drop("lang_pred", "score", "rejected")
@@ -173,7 +178,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             blank = batch.column(len(names)).to_numpy(zero_copy_only=False)
             best, score = np.zeros(len(blank), dtype=np.int64), np.zeros(len(blank))
             far = np.zeros(len(blank), dtype=bool)
-            for lo, hi, counts in _chunks(batch.column(names.index("text"))):
+            for lo, hi, counts in _chunks(batch.column(names.index("text"))) if model.languages else ():
                 like = _vectors(counts, model.idf) @ model.centroids.T
                 nearest = np.argmax(like, axis=1)
                 best[lo:hi], score[lo:hi] = model.owner[nearest], like[np.arange(hi - lo), nearest]
