@@ -128,10 +128,14 @@ LONG_WORDS_CHARS = 4000
 
 
 def mixture(docs: DataFrame) -> DataFrame:
-    """``docs`` mixed by domain (long or short form), language and source; English is half of each domain."""
+    """``docs`` mixed by domain (long or short form), language and source; English is half of each domain.
+
+    Adds ``domain`` and ``epoch``, but a ``domain`` that ``docs`` has stays as it is.
+    """
     form = F.when(F.length("text") >= LONG_WORDS_CHARS, "long").otherwise("short")
     weights = DOMAIN_WEIGHTS | {(d, "en"): 0.5 for (d,) in DOMAIN_WEIGHTS}
-    return mix_sources(docs.withColumn("domain", form), ["domain", "lang", "source"], weights)
+    mixed = mix_sources(docs.withColumn("_form", form), ["_form", "lang", "source"], weights)
+    return mixed.drop("_form") if "domain" in docs.columns else mixed.withColumnRenamed("_form", "domain")
 
 
 def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
