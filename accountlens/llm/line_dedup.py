@@ -160,10 +160,10 @@ def remove_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) ->
     every line goes has the empty text. Null texts and rows with a null doc_id stay as they are. Equal
     rows count as one document, so a repeated row loses nothing to its twin.
     """
-    docs = docs.drop("lines_removed").withColumn("row", F.xxhash64("doc_id", "text"))
+    docs = docs.drop("lines_removed").withColumn("__row", F.xxhash64("doc_id", "text"))
     split = F.split("text", "\n", -1)
     lined = docs.where("doc_id is not null and text is not null").select(
-        "row", F.col("doc_id").alias("doc"), F.transform(split, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
+        F.col("__row").alias("row"), F.col("doc_id").alias("doc"), F.transform(split, lambda x: F.xxhash64(F.trim(x))).alias("lines"),
         F.transform(split, lambda x: _words(F.trim(x))).alias("words"),
     )
     lined = stored(lined.dropDuplicates(["row"]), "lines")
@@ -185,14 +185,15 @@ def remove_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) ->
         .mapInArrow(_aligned(block_words), "row bigint, dropped array<int>")
         .select("row", F.explode("dropped").alias("i"))
         .groupBy("row")
-        .agg(F.collect_set("i").alias("dropped"))
+        .agg(F.collect_set("i").alias("__dropped"))
+        .withColumnRenamed("row", "__row")
     )
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("dropped"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("__dropped"))
     joined = F.array_join(F.transform(kept, lambda i: F.get(split, i)), "\n")
-    return docs.join(gone, "row", "left").select(
-        *(F.when(F.col("dropped").isNull(), F.col("text")).otherwise(joined).alias("text") if c == "text" else docs[c]
-          for c in docs.columns if c != "row"),
-        F.coalesce(F.size("dropped"), F.lit(0)).alias("lines_removed"),
+    return docs.join(gone, "__row", "left").select(
+        *(F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(joined).alias("text") if c == "text" else docs[c]
+          for c in docs.columns if c != "__row"),
+        F.coalesce(F.size("__dropped"), F.lit(0)).alias("lines_removed"),
     )
 
 

@@ -10,6 +10,7 @@ from array import array
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from accountlens.llm import language, line_dedup, mixing, ngram_join, packing, personal_data
@@ -70,6 +71,37 @@ def test_near_duplicates_of_no_and_repeated_rows(spark):
     assert ngram_join.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_near_copies_of_a_long_text_are_one_group(spark, monkeypatch):
+    rng = random.Random(8)
+    base = _words(rng, 60_000, 50_000)
+    texts = []
+    for i in range(56):
+        copy = list(base)
+        for _ in range(20):
+            copy[rng.randrange(len(copy))] = f"edit{i}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    assert {r.component_id for r in ngram_join.near_duplicates(docs).collect()} == {0}
+    monkeypatch.setattr(ngram_join, "BLOCK_GRAMS", 500_000)  # several blocks, some of few sets
+    assert {r.component_id for r in ngram_join.near_duplicates(docs).collect()} == {0}
+
+
+def test_extra_columns_pass_through_the_stages(spark):
+    rng = random.Random(12)
+    extra = ["row", "dropped", "score", "domain", "epoch", "rejected", "doc", "a.b"]
+    rows = [(i, " ".join(_words(rng, 40)), "en" if i % 2 else "de", "s", 0, *(f"{c}{i}" for c in extra)) for i in range(60)]
+    kinds = DOCS + ", n_chars bigint, " + ", ".join(f"`{c}` string" for c in extra)
+    docs = spark.createDataFrame(rows, kinds)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+        found = docs.collect()
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *extra] and found, name
+        assert all(list(r)[5:] == [f"{c}{r.doc_id}" for c in extra] for r in found), name
+    empty = spark.createDataFrame([], kinds)
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, "").collect() == []
+
+
 def test_only_near_duplicates_are_dropped(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other text here"), (2, "a b c d e f"), (None, "a b c d e f"), (None, "text without id")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
@@ -86,8 +118,11 @@ def test_languages_are_told_apart(spark):
     got = language.identify_languages(docs.where("doc_id >= 160").union(odd).withColumn("score", F.lit("old")), model).collect()
     assert all(r.lang_pred == ("und" if r.doc_id < 0 else r.lang) and 0 <= r.score <= 1 for r in got) and len(got) == 83
     assert all(r.rejected == (r.doc_id < 0) for r in got)
-    with pytest.raises(ValueError, match="no labelled texts"):
-        language.fit_languages(docs.limit(0))
+    # Without labels nothing is learned, and only texts without letters are rejected.
+    unlabelled = language.identify_languages(odd.union(docs.limit(5)), language.fit_languages(docs.limit(0))).collect()
+    assert [(r.lang_pred, r.score, r.rejected) for r in unlabelled] == [("und", 0.0, True)] * 3 + [("und", 0.0, False)] * 5
+    without_ids = language.fit_languages(docs.withColumn("doc_id", F.lit(None).cast("bigint")))
+    assert sorted(without_ids.languages) == ["xa", "xb", "xc"]
 
 
 def test_passages_stay_with_their_first_holder(spark):
@@ -171,21 +206,28 @@ def test_mixture_of_no_rows(spark):
 
 def test_packing_is_gapless_and_exact(spark):
     rng = random.Random(7)
-    texts = [None, "", "é" * 9, " ".join(_words(rng, 9000))] + [" ".join(_words(rng, rng.randrange(300))) for _ in range(150)]
+    texts = [None, "", "é" * 9, "a <|endoftext|> b", " ".join(_words(rng, 9000))] + [" ".join(_words(rng, rng.randrange(300))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
     pieces = packing.pack_texts(docs, packing.Limits(tokens=256, segments=8, loss=256)).collect()
-    encode = packing.encoder(os.environ["TOKENIZER_DIR"]).encode_ordinary
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     made: dict = {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.start == len(made.setdefault(p.doc_id, array("I"))) and len(p.ids) == 4 * p.length
         made[p.doc_id].frombytes(bytes(p.ids))
-    assert {d: list(ids) for d, ids in made.items()} == {i: [*encode(t or ""), 1] for i, t in enumerate(texts)}
+    assert {d: list(ids) for d, ids in made.items()} == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
     for sequence in {p.sequence_id for p in pieces}:
         own = sorted((p.offset, p.length) for p in pieces if p.sequence_id == sequence)
         assert len(own) <= 8 and sum(n for _, n in own) <= 256
         assert all(o == sum(n for _, n in own[:i]) for i, (o, _) in enumerate(own))
 
 
+def test_very_short_texts_fill_their_sequences(spark):
+    docs = spark.range(9000).selectExpr("id as doc_id", "if(id % 3 = 0, null, 'a b') as text").coalesce(1)
+    sizes = packing.pack_texts(docs, packing.Limits(segments=2048)).groupBy("sequence_id").agg(F.sum("length").alias("n")).collect()
+    assert sum(r.n for r in sizes) == 3000 + 6000 * 3
+    assert all(r.n == 2048 or r.n & (r.n - 1) == 0 for r in sizes)
+
+
 def test_limits_hold_for_examples_that_may_not_be_cut():
     rng, packer = random.Random(9), packing.Packer(packing.Limits(tokens=100, segments=4, loss=50, cut=False))
     examples = [(i, n, max(0, n - rng.randrange(50))) for i in range(3000) for n in [rng.randrange(1, 100)]]

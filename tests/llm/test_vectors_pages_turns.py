@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
+import pytest
 
 from accountlens.llm import embedding_dedup, preferences, topk_search, warc
 from accountlens.llm.components import connected_components
@@ -39,6 +41,34 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch):
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], VECTORS)).collect() == []
 
 
+@pytest.mark.parametrize("width", [4, 16, 64])
+def test_no_link_is_lost_between_cells(spark, monkeypatch, width):
+    monkeypatch.setattr(embedding_dedup, "CELL", 60)
+    rng = np.random.default_rng(width)
+    first = rng.normal(size=(1500, width))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside = rng.normal(size=first.shape)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([first, 0.9305 * first + np.sqrt(1 - 0.9305**2) * aside])  # pairs that only just link
+    frame = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    want = (vectors @ vectors.T >= 0.93).sum(axis=1) - 1
+    got = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(frame).collect()}
+    assert got == dict(enumerate(want.tolist()))
+
+
+def test_search_is_exact_for_large_components(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.normal(size=4) * 10.0 ** (i % 9)).tolist()) for i in range(120)]
+    spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    whole = {i: [math.floor(256 * x) for x in v] for i, v in rows}
+    want = []
+    for q in (0, 50, 100):
+        ranked = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(ranked, 1)]
+    assert sorted(map(tuple, topk_search.exact_vector_search(spark, str(tmp_path)).collect())) == want
+
+
 def test_search_equals_full_scoring(spark, monkeypatch):
     monkeypatch.setattr(topk_search, "SHARD", 64)
     rng = np.random.default_rng(2)
