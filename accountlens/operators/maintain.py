@@ -273,9 +273,9 @@ def check_constraints(sessions: DataFrame, profiles: DataFrame, snapshots: DataF
 def judge_rows(rows: DataFrame, table: str, parents: dict[str, DataFrame] | None = None) -> DataFrame:
     """Each distinct row with its number of ``copies`` and the ``rule`` for which it is refused, NULL if it is kept.
 
-    Of several valid rows with one unique value that with the least first column stays (the id; a hash
-    of the row settles ties). ``parents`` maps a column to the kept table whose id it must name. Copies
-    of a row beyond the first repeat its unique values.
+    Valid rows are taken by their first column (the id; a hash of the row settles ties), and one that
+    repeats a unique value of a row already kept is refused. ``parents`` maps a column to the kept table
+    whose id it must name. Copies of a row beyond the first repeat its unique values.
     """
     columns = rows.columns
     judged = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -284,13 +284,37 @@ def judge_rows(rows: DataFrame, table: str, parents: dict[str, DataFrame] | None
         known = kept.select(F.col("id").alias(column), F.lit(True).alias("known"))
         orphan = F.col(column).isNotNull() & F.col("known").isNull()
         judged = judged.join(known, column, "left").withColumn("rule", F.coalesce("rule", F.when(orphan, F.lit("foreign_key")))).drop("known")
-    place = F.struct(F.col(columns[0]).alias("first"), F.xxhash64(*columns).alias("row"))
-    for key in UNIQUE_KEYS[table]:
-        stays = judged.filter(F.col("rule").isNull()).groupBy(*key).agg(F.min(place).alias("stays"))
-        judged = judged.join(stays, key, "left").withColumn(
-            "rule", F.coalesce("rule", F.when(place != F.col("stays"), F.lit("unique")))
-        ).drop("stays")
-    return judged.select(*columns, "copies", "rule")
+    return settle_unique(judged, UNIQUE_KEYS[table], F.struct(F.col(columns[0]).alias("first"), F.xxhash64(*columns).alias("row"))).select(*columns, "copies", "rule")
+
+
+def settle_unique(judged: DataFrame, keys: list[list[str]], place: Column) -> DataFrame:
+    """``judged`` with the rule ``unique`` for valid rows that share a value of a key with a kept row before them.
+
+    In each round the open rows that come first for all of their values are kept, and those that share a
+    value with them are refused. With one key that settles every row. With more, a row can be open because
+    of one that is refused itself, so rounds go on until none is open; all but a few rows need one.
+    """
+    judged = judged.withColumn("kept", F.lit(False))
+    is_open = F.col("rule").isNull() & ~F.col("kept")
+
+    def marked(rows: DataFrame, chosen: Column, name: str) -> DataFrame:
+        """Adds, for each key, the first of the ``chosen`` rows with the same values."""
+        for i, key in enumerate(keys):
+            rows = rows.join(rows.where(chosen).groupBy(*key).agg(F.min(place).alias(f"{name}{i}")), key, "left")
+        return rows
+
+    while True:
+        first = marked(judged, is_open, "first")
+        firsts = reduce(lambda a, b: a & b, (F.coalesce(F.col(f"first{i}") == place, F.lit(True)) for i in range(len(keys))))
+        if len(keys) == 1:
+            return first.withColumn("rule", F.when(is_open & ~firsts, F.lit("unique")).otherwise(F.col("rule"))).drop("kept", "first0")
+        chosen = first.withColumn("kept", F.col("kept") | (is_open & firsts)).select(judged.columns)
+        taken = marked(chosen, F.col("kept"), "taken")
+        repeats = reduce(lambda a, b: a | b, (F.col(f"taken{i}").isNotNull() for i in range(len(keys))))
+        judged = taken.withColumn("rule", F.when(is_open & repeats, F.lit("unique")).otherwise(F.col("rule"))).select(judged.columns)
+        judged = judged.checkpoint()
+        if judged.where(is_open).isEmpty():
+            return judged.drop("kept")
 
 
 def delete_session(sessions: DataFrame, snapshots: DataFrame, session_id: Column) -> tuple[DataFrame, DataFrame]:

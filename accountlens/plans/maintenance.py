@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.config import ensure_utc, keyed_location, scratch_location
+from accountlens.config import checkpoint_root, ensure_utc, keyed_location, scratch_location
 from accountlens.functions.numbers import money_total
 from accountlens.operators import attempts as A
 from accountlens.operators import maintain as M
@@ -85,6 +85,7 @@ def repair_history(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     run or account is refused goes with it. The source tables are only read.
     """
     t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
     out = (out_dir or scratch_location(spark, "repair")).rstrip("/")
     counts = []
     for name in ("parse_sessions", "profiles", "games", "profile_snapshots"):

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import tempfile
 
+import pytest
 from helpers import money, ts, write_tables
+from pyspark.sql import functions as F
 
 from accountlens.plans import maintenance
+from accountlens.schemas import TABLES
 
 
 def _profile(i: int, steam_id: str | None, country: str = "DE") -> tuple:
@@ -42,3 +46,20 @@ def test_repair_keeps_the_rules_and_every_row_is_accounted_for(spark):
 def test_repair_of_empty_tables(spark):
     rows = maintenance.repair_history(spark, write_tables(spark)).collect()
     assert len(rows) == 4 and all(tuple(r)[1:] == (0, 0, 0) for r in rows)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_profiles_are_taken_one_by_one(spark, seed):
+    rng = random.Random(seed)
+    # Made-up profiles that often repeat an id, an account id or both.
+    rows = [(rng.randrange(12), f"a{rng.randrange(12)}", f"n{i}", rng.choice(["DE", "DE", "far too long"]), "", 1, "", ts(), ts(), 1, 0) for i in range(36)]
+    hashed = spark.createDataFrame(rows, TABLES["profiles"]).withColumn("place", F.xxhash64("*")).collect()
+    ids, accounts, kept = set(), set(), set()
+    for r in sorted(hashed, key=lambda r: (r.id, r.place)):
+        if r.country == "DE" and r.id not in ids and r.steam_id not in accounts:
+            ids.add(r.id)
+            accounts.add(r.steam_id)
+            kept.add(r.nickname)
+    out = tempfile.mkdtemp(prefix="accountlens-repair-") + "/fixed"
+    maintenance.repair_history(spark, write_tables(spark, profiles=rows), out)
+    assert {r.nickname for r in spark.read.parquet(f"{out}/profiles.parquet").collect()} == kept
