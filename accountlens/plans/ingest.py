@@ -131,7 +131,7 @@ def ingest(
     sinks.write_by_run(A.failures(attempts), out_dir, "quarantine", "session_id", QUARANTINE)
 
     successes = A.successes(attempts)
-    sinks.write_table(M.upsert_profiles(t.profiles, successes), out_dir, "profiles", PROFILES)
+    sinks.write_version(M.upsert_profiles(t.profiles, successes), out_dir, "profiles", PROFILES)
     profiles_after = sinks.read_written(spark, out_dir, "profiles", PROFILES)
 
     untouched, touched = M.snapshot_upsert_parts(t.profile_snapshots, profiles_after, successes)

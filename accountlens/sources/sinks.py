@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from accountlens.sources.tables import table_path
+from accountlens.sources.tables import current_path, table_path, version_paths
 
 JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -28,6 +28,13 @@ def write_table(df: DataFrame, tables_dir: str, name: str, schema: StructType |
     return path
 
 
+def write_version(df: DataFrame, tables_dir: str, name: str, schema: StructType) -> str:
+    """Write a whole table beside its earlier versions, if there are any; readers take the newest."""
+    path = version_paths(df.sparkSession, tables_dir, name)[1]
+    conform(df, schema).write.mode("errorifexists").parquet(path)
+    return path
+
+
 def write_by_run(
     df: DataFrame,
     tables_dir: str,
@@ -55,7 +62,7 @@ def write_by_run(
 
 
 def read_written(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return spark.read.schema(schema).parquet(current_path(spark, tables_dir, name))
 
 
 def write_json_export(df: DataFrame, path: str) -> None:

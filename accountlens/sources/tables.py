@@ -18,6 +18,10 @@ from accountlens.config import ensure_utc
 from accountlens.schemas import TABLES
 
 
+#: Tables whose rows belong to no run.
+WHOLE_TABLES = ("profiles",)
+
+
 class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from the declared schema."""
 
@@ -35,6 +39,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def version_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str | None, str]:
+    """Where the newest version of a table lies (None without any), and where the next one goes.
+
+    A table that can't be replaced part by part is written whole, beside its earlier versions:
+    ``t.parquet``, ``t.2.parquet`` and so on. So readers of the earlier ones are never disturbed.
+    """
+    newest, following, number = None, table_path(tables_dir, name), 1
+    while table_exists(spark, following):
+        number += 1
+        newest, following = following, table_path(tables_dir, f"{name}.{number}")
+    return newest, following
+
+
+def current_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The newest version of a table that is written whole; the only place of any other."""
+    return (name in WHOLE_TABLES and version_paths(spark, tables_dir, name)[0]) or table_path(tables_dir, name)
+
+
 def _fits(stored: DataType, declared: DataType) -> bool:
     if isinstance(stored, DecimalType) and isinstance(declared, DecimalType):
         return stored.scale == declared.scale and stored.precision <= declared.precision
@@ -64,7 +86,7 @@ def verify_schema(spark: SparkSession, path: str, expected: StructType) -> None:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, verify: bool = False) -> DataFrame:
     """Read one table with its declared schema."""
-    path = table_path(tables_dir, name)
+    path = current_path(spark, tables_dir, name)
     schema = TABLES[name]
     if verify:
         verify_schema(spark, path, schema)

@@ -47,6 +47,27 @@ def test_sink_tables_counts_match_tables(spark):
     assert sum(v for (t, _), v in counts.items() if t == "parse_sessions") == read_table(spark, out, "parse_sessions").count()
 
 
+def test_sinks_can_write_the_same_folder_again(spark):
+    source = data_dir("sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="accountlens-out-"), "t")
+    first = _rows(ingest.sink_tables(spark, source, out))
+    tables = {name: _rows(read_table(spark, out, name)) for name in ("profiles", "profile_snapshots")}
+    assert _rows(ingest.sink_tables(spark, source, out)) == first
+    assert {name: _rows(read_table(spark, out, name)) for name in tables} == tables
+
+    # An ingest of a single run leaves the snapshots of the other landed runs alone.
+    one = tempfile.mkdtemp(prefix="accountlens-one-run-")
+    for name in os.listdir(source):
+        if name != "manifests.parquet":
+            os.symlink(os.path.join(source, name), os.path.join(one, name))
+    manifests = read_table(spark, source, "manifests")
+    run = manifests.agg(F.max("session_id")).first()[0]
+    manifests.where(F.col("session_id") == run).write.parquet(os.path.join(one, "manifests.parquet"))
+    ingest.sink_tables(spark, one, out)
+    others = _rows(read_table(spark, out, "profile_snapshots").where(F.col("session_id") != run))
+    assert others == [r for r in tables["profile_snapshots"] if r[0] != run]
+
+
 def test_reports_one_folder_per_run(spark):
     source = data_dir("sf0.001")
     out = os.path.join(tempfile.mkdtemp(prefix="accountlens-out-"), "r")
