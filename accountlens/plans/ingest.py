@@ -39,7 +39,7 @@ from accountlens.schemas import (
     SESSIONS_OUT,
 )
 from accountlens.sources import sinks
-from accountlens.sources.tables import Tables
+from accountlens.sources.tables import Tables, table_exists, table_path
 
 ATTEMPTS = StructType(
     [
@@ -135,17 +135,28 @@ def ingest(
     profiles_after = sinks.read_written(spark, out_dir, "profiles", PROFILES)
 
     untouched, touched = M.snapshot_upsert_parts(t.profile_snapshots, profiles_after, successes)
-    sinks.write_by_run(untouched, out_dir, "profile_snapshots", "session_id", PROFILE_SNAPSHOTS)
+    sinks.write_by_run(not_yet_written(untouched, out_dir, "profile_snapshots", "session_id"), out_dir, "profile_snapshots", "session_id", PROFILE_SNAPSHOTS)
     sinks.write_by_run(touched, out_dir, "profile_snapshots", "session_id", PROFILE_SNAPSHOTS, cluster_by=["profile_id"])
 
     reports = f"{out_dir.rstrip('/')}/reports"
     write_run_reports(attempts, runs, reports)
 
     sessions = next_sessions(t, runs, A.session_counters(attempts), run_time)
-    sinks.write_by_run(sessions, out_dir, "parse_sessions", "id", PARSE_SESSIONS)
+    others = not_yet_written(sessions.filter(~F.col("touched")), out_dir, "parse_sessions", "id")
+    sinks.write_by_run(sessions.filter("touched").unionByName(others), out_dir, "parse_sessions", "id", PARSE_SESSIONS)
     return IngestOutput(out_dir, reports)
 
 
+def not_yet_written(rows: DataFrame, out_dir: str, name: str, run_column: str) -> DataFrame:
+    """Stored rows of runs that the output lacks. A folder that is written again has them, perhaps newer."""
+    path = table_path(out_dir, name)
+    if not table_exists(rows.sparkSession, path):
+        return rows
+    # The runs are the names of the table's parts, so no data is read.
+    written = rows.sparkSession.read.parquet(path).select(F.col(run_column).cast("bigint").alias(run_column)).distinct()
+    return rows.join(written, run_column, "left_anti").select(rows.columns)
+
+
 def write_run_reports(attempts: DataFrame, runs: DataFrame, path: str) -> None:
     """One report per run with at least one success, named by the run's time stamp."""
     stamps = runs.select("session_id", stamp_time(F.col("parse_time")).alias("timestamp_str"))

@@ -65,7 +65,7 @@ def test_sinks_can_write_the_same_folder_again(spark):
     manifests.where(F.col("session_id") == run).write.parquet(os.path.join(one, "manifests.parquet"))
     ingest.sink_tables(spark, one, out)
     others = _rows(read_table(spark, out, "profile_snapshots").where(F.col("session_id") != run))
-    assert others == [r for r in tables["profile_snapshots"] if r[0] != run]
+    assert others == [r for r in tables["profile_snapshots"] if r[-1] != run]
 
 
 def test_reports_one_folder_per_run(spark):
