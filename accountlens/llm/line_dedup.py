@@ -1,12 +1,13 @@
 """Removal of passages that repeat across documents, by aligning overlapping documents line by line.
 
-Documents overlap when they share a run of consecutive lines that is just long enough to be deleted. Such
-a run pairs each document with the first that holds it, so the pairs grow with the lines and not with
-their square, and every line of a longer passage lies in one of its runs. Each pair is aligned by patience
-diff: lines that occur once in either document are matched in order, and the matches grow to blocks. Long
-enough blocks are deleted from the later document (the one with the greater doc_id). Passages that the
-alignment can't match, since they moved or recur, are then found by their runs. The first holder of a line
-never loses it.
+Documents overlap when they share a rare line, one that few documents hold; each such line pairs all its
+holders. A passage of frequent lines only has no rare line to find it by. There, a run of consecutive lines
+that is just long enough to be deleted pairs each document with the first that holds it, so the pairs grow
+with the lines and not with their square.
+
+Each pair is aligned by patience diff, and the common blocks go from the later document (the one with the
+greater doc_id). What is left of it is aligned again until nothing in common remains, so passages that moved
+or recur go too. The first holder of a passage never loses it.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from accountlens.llm.storage import read_table, stored
 
 #: An aligned block must have so many words to be deleted.
 BLOCK_WORDS = 25
+#: A line is rare when at most so many documents hold it.
+RARE = 3
 
 #: Scripts without blanks between words: Chinese and Japanese, and Thai, Lao, Tibetan, Burmese and Khmer.
 #: They count by characters, at about a word's length.
@@ -105,11 +108,14 @@ def shortest_runs(lines: np.ndarray, words: np.ndarray, bounds: np.ndarray, leas
 
 def _keyed(block_words: int):
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The hashes of each document's runs."""
+        """The hashes of each document's runs without a rare line."""
         for batch in one_by_one(batches):
             bounds = np.concatenate([[0], np.cumsum(batch["lines"].value_lengths().to_numpy())])
-            lines, words = (batch[c].flatten().to_numpy() for c in ("lines", "words"))
-            first, _, runs = shortest_runs(lines, words, bounds, block_words)
+            lines, words, frequent = (batch[c].flatten().to_numpy() for c in ("lines", "words", "frequent"))
+            first, end, runs = shortest_runs(lines, words, bounds, block_words)
+            rare = np.concatenate([[0], np.cumsum((words > 0) & ~np.isin(lines, frequent))])
+            plain = rare[first] == rare[end]
+            first, runs = first[plain], runs[plain]
             lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(first, bounds).astype(np.int32)), pa.array(runs))
             yield pa.RecordBatch.from_arrays([batch["row"], batch["doc"], lists], ["row", "doc", "runs"])
 
@@ -117,23 +123,27 @@ def _keyed(block_words: int):
 
 
 def repeated(a: list[int], b: list[int], words: list[int], least: int) -> list[int]:
-    """Lines of ``a`` in passages of at least ``least`` words that ``b`` holds too, in any order and number."""
-    gone = np.zeros(len(a), dtype=bool)
-    for i, _, n in align(a, b):
-        gone[i : i + n] |= sum(words[i : i + n]) >= least
-    held = set(b)
-    if any(x in held for x, done in zip(a, gone.tolist(), strict=True) if not done):
-        # A line that only b holds has no size here; no run through it can be one of a's.
-        size = dict(zip(a, words, strict=True))
-        sides = ((a, words), (b, [size.get(x, 0) for x in b]))
-        (first, end, own), (_, _, other) = (
-            shortest_runs(np.array(x, dtype=np.int64), np.array(n, dtype=np.int64), np.array([0, len(x)]), least) for x, n in sides
-        )
-        both, edges = np.isin(own, other), np.zeros(len(a) + 1, dtype=np.int64)
-        np.add.at(edges, first[both], 1)
-        np.add.at(edges, end[both], -1)
-        gone |= np.cumsum(edges)[:-1] > 0
-    return np.flatnonzero(gone).tolist()
+    """Lines of ``a`` in passages of at least ``least`` words that ``b`` holds too, in any order and number.
+
+    What is aligned are the shortest runs of ``least`` words, each where it first occurs. A line alone may recur
+    on both sides and then anchors nothing; and whatever matches here is long enough to go.
+    """
+    # A line that only b holds has no size here; no run through it can be one of a's.
+    size = dict(zip(a, words, strict=True))
+    sides = ((a, words), (b, [size.get(x, 0) for x in b]))
+    (first, end, own), (_, _, other) = (
+        shortest_runs(np.array(x, dtype=np.int64), np.array(n, dtype=np.int64), np.array([0, len(x)]), least) for x, n in sides
+    )
+    later, earlier, common = list(dict.fromkeys(own.tolist())), list(dict.fromkeys(other.tolist())), set()
+    while blocks := align(later, earlier):
+        matched = {x for i, _, n in blocks for x in later[i : i + n]}
+        common |= matched
+        left = set(later).intersection(earlier) - matched
+        later, earlier = ([x for x in side if x in left] for side in (later, earlier))
+    both, edges = np.isin(own, np.array(list(common), dtype=np.int64)), np.zeros(len(a) + 1, dtype=np.int64)
+    np.add.at(edges, first[both], 1)
+    np.add.at(edges, end[both], -1)
+    return np.flatnonzero(np.cumsum(edges)[:-1] > 0).tolist()
 
 
 def _aligned(block_words: int):
@@ -152,6 +162,27 @@ def _words(line: Column) -> Column:
     return F.when(line.rlike(f"[{_WIDE}{_JOINED}]"), F.regexp_count(line, F.lit(WORD))).otherwise(spaced)
 
 
+def _overlapping(lined: DataFrame, block_words: int) -> DataFrame:
+    """Pairs of documents (``row`` and the ``earlier`` one's) that may share a passage."""
+    worded = F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] > 0)["lines"]
+    held = lined.select("doc", "row", F.explode(F.array_distinct(worded)).alias("line"))
+    holders = held.groupBy("line").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    shared = stored(held.join(holders, "line"), "shared-lines")
+
+    groups = shared.where(F.col("holders") <= RARE).groupBy("line").agg(F.collect_list(F.struct("doc", "row")).alias("group"))
+    by_line = groups.select("group", F.explode("group").alias("own")).select("own", F.explode("group").alias("earlier"))
+
+    frequent = shared.where(F.col("holders") > RARE).groupBy("row").agg(F.collect_list("line").alias("frequent"))
+    kinds = f"row bigint, doc {lined.schema['doc'].dataType.simpleString()}, runs array<bigint>"
+    runs = lined.join(frequent, "row").select("row", "doc", "lines", "words", "frequent").mapInArrow(_keyed(block_words), kinds)
+    runs = runs.select(F.struct("doc", "row").alias("own"), F.explode(F.array_distinct("runs")).alias("run"))
+    first = runs.groupBy("run").agg(F.count(F.lit(1)).alias("holders"), F.min("own").alias("earlier")).where("holders > 1")
+    by_run = runs.join(first, "run").select("own", "earlier")
+
+    pairs = by_line.union(by_run).where("earlier.doc < own.doc")
+    return pairs.select(F.col("own.row").alias("row"), F.col("earlier.row").alias("earlier")).distinct()
+
+
 def remove_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``docs`` with each passage of at least ``block_words`` words kept only where it first occurs.
 
@@ -167,17 +198,7 @@ def remove_repeated_passages(docs: DataFrame, block_words: int = BLOCK_WORDS) ->
         F.transform(split, lambda x: _words(F.trim(x))).alias("words"),
     )
     lined = stored(lined.dropDuplicates(["row"]), "lines")
-    kinds = f"row bigint, doc {lined.schema['doc'].dataType.simpleString()}, runs array<bigint>"
-    held = lined.select("row", "doc", "lines", "words").mapInArrow(_keyed(block_words), kinds)
-    held = held.select(F.struct("doc", "row").alias("own"), F.explode(F.array_distinct("runs")).alias("run"))
-    shared = held.groupBy("run").agg(F.count(F.lit(1)).alias("holders"), F.min("own").alias("earlier")).where("holders > 1")
-    pairs = (
-        held.join(shared, "run")
-        .where("earlier.doc < own.doc")
-        .select(F.col("own.row").alias("row"), F.col("earlier.row").alias("earlier"))
-        .distinct()
-    )
-    both = pairs.join(lined.select("row", "lines", "words"), "row").join(
+    both = _overlapping(lined, block_words).join(lined.select("row", "lines", "words"), "row").join(
         lined.select(F.col("row").alias("earlier"), F.col("lines").alias("lines_earlier")), "earlier"
     )
     gone = (
