@@ -1,12 +1,13 @@
 """Personal data and secrets in texts, as character spans, with built-in functions only.
 
 E-mail and IP addresses, card numbers and phone numbers follow strict formats and are taken as they match.
-Secrets (keys, tokens, passwords) have no format of their own. Two generous generators propose spans for
-them, which may overlap: values after words like ``token =``, and long runs of letters and digits. Boosted
-trees score each candidate by its format and context, and those above a calibrated threshold are kept.
+All else is proposed by generous generators, whose spans may overlap: values after words like ``token =``, long
+runs of letters and digits, and numbers in groups (phone numbers without a plus sign, short card numbers, bank
+accounts). Boosted trees score each candidate by its format and context, and those above a calibrated
+threshold are kept.
 
-The trees learn from made candidates: hashes, base64 and mixed keys against words, numbers, dates, names of
-files and the like. They are turned into one SQL expression, so finding spans is a map over the texts.
+The trees learn from made candidates: keys against words and names of files, phone numbers against dates and
+amounts, and the like. They are turned into one SQL expression, so finding spans is a map over the texts.
 """
 
 from __future__ import annotations
@@ -34,7 +35,16 @@ CUE = r"(?i:token|secret|password|passwd|api[_-]?key|key|auth)"
 VALUE = r"""[^\s"'<>,;]{8,}+"""
 RUN = r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}+"
 
+#: Generator of numbers: a bank account with its country, or digits with at most a blank or a sign between them.
+NUMBER = r"(?<![A-Za-z0-9+])(?:[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])|\(?[0-9](?:(?:\)\x20?|[\x20./-])?[0-9])++)"
+NUMBER_DIGITS = (8, 32)
+CONTACT = r"(?i:\b(?:tel|phone|telephone|telefon|tel[eé]fono|t[eé]l[eé]phone|t[eé]l|fax|mobile?|m[oó]vil|cell|handy|call|whatsapp))"
+ACCOUNT = r"(?i:\b(?:card|karte|carte|tarjeta|visa|amex|account|acct|konto|compte|cuenta|iban))"
+
+#: So many characters before a candidate are its context, as far back as the match before it.
+CONTEXT = 20
 FEATURES = ["length", "digits", "upper", "lower", "other", "switches", "distinct", "cue", "quoted"]
+NUMBER_FEATURES = ["digits", "groups", "longest", "shortest", "bracket", "country", "checksum", "contact", "account", "zero", "hyphens", "dots", "blanks", "slashes", "year"]
 TRAINING_ROWS = 4000
 
 
@@ -47,14 +57,18 @@ def _digits(x: Column) -> Column:
     return F.regexp_replace(x, "[^0-9]", "")
 
 
-def _luhn(x: Column) -> Column:
-    """Whether the digits of ``x``, 16 to 19 of them, pass the checksum."""
+def _luhn(x: Column, least: int = 16) -> Column:
+    """Whether the digits of ``x``, ``least`` to 19 of them, pass the checksum."""
     digits = _digits(x)
     places = F.transform(F.reverse(F.split(digits, "")), lambda d, i: F.when(i % 2 == 0, d.cast("int")).otherwise(
         d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)
     ))
     total = F.aggregate(places, F.lit(0), lambda n, d: n + d)
-    return F.when(F.length(digits).between(16, 19), total % 10 == 0).otherwise(False)
+    return F.when(F.length(digits).between(least, 19), total % 10 == 0).otherwise(False)
+
+
+def _no_spans() -> Column:
+    return F.expr("cast(array() as array<struct<start:int,end:int>>)")
 
 
 KINDS = {
@@ -65,24 +79,58 @@ KINDS = {
 }
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals (or maxima) of an array, by steps of 1, 2, 4 and so on.
+
+    One step after the other would copy the growing array each time, which takes the square of its length.
+    """
+    def steps(x: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.length(F.bin(F.size(x))) - 1), lambda k: F.pow(F.lit(2), k).cast("int"))
+
+    def widen(sums: Column, step: Column) -> Column:
+        return F.transform(sums, lambda x, i: F.when(i >= step, combine(x, F.get(sums, i - step))).otherwise(x))
+
+    return _once(values, lambda x: F.aggregate(steps(x), x, widen))
+
+
+def _apart(spans: Column, taken: Column) -> Column:
+    """The ``spans`` that meet none of the ``taken`` ones. Neither may be null; spans of one kind don't overlap.
+
+    In order of where spans end and taken ones start, a span is free if no taken one before it reaches into it.
+    """
+    nobody = F.lit(None).cast("int")
+    ends = F.transform(spans, lambda x: F.struct(x["end"].alias("at"), F.lit(0).alias("reach"), x["start"].alias("start")))
+    starts = F.transform(taken, lambda x: F.struct(x["start"].alias("at"), x["end"].alias("reach"), nobody.alias("start")))
+
+    def free(events: Column) -> Column:
+        reach = _running(F.transform(events, lambda x: x["reach"]), F.greatest)
+        placed = F.zip_with(events, reach, lambda x, far: F.struct(x["start"].alias("start"), x["at"].alias("end"), far.alias("far")))
+        kept = F.filter(placed, lambda x: x["start"].isNotNull() & (x["far"] <= x["start"]))
+        return F.transform(kept, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+
+    return F.when(F.size(spans) > 0, _once(F.array_sort(F.concat(ends, starts)), free)).otherwise(_no_spans())
+
+
 def _matches(text: Column, pattern: str, needs: str) -> Column:
-    """Leftmost matches that don't overlap: start, end and text of each, in characters.
+    """Leftmost matches that don't overlap: start and end in characters, text, and what stands before it.
 
     A match holds one of the characters ``needs``, so texts without any aren't searched.
     """
     hits = F.regexp_extract_all(text, F.lit(f"({pattern})"), 1)
     # \G keeps each gap next to the match before it, so the text is read once more and not once for each start.
     gaps = F.regexp_extract_all(text, F.lit(rf"(?s)\G(.*?)({pattern})"), 1)
-    none = F.expr("cast(array() as array<struct<start:int,end:int,text:string>>)")
-    sized = lambda found: F.zip_with(gaps, found, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit.alias("text")))
-
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.length(x["text"])
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(start.alias("start"), end.alias("end"), x["text"].alias("text")))).alias("found"))
-
-    placed = lambda found: F.aggregate(sized(found), F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda done: done["found"])
-    searched = _once(hits, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(none))
+    none = F.expr("cast(array() as array<struct<start:int,end:int,text:string,before:string>>)")
+
+    def place(both: Column) -> Column:
+        ends = _running(F.transform(both, lambda x: F.length(x["gap"]) + F.length(x["hit"])), lambda x, y: x + y)
+        last = lambda x: F.right(x, F.lit(CONTEXT))
+        return F.transform(ends, lambda end, i: F.struct(
+            (end - F.length(both[i]["hit"])).alias("start"), end.alias("end"), both[i]["hit"].alias("text"),
+            last(F.concat(F.coalesce(last(F.get(both, i - 1)["hit"]), F.lit("")), last(both[i]["gap"]))).alias("before"),
+        ))
+
+    pairs = lambda found: F.zip_with(gaps, found, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    searched = _once(hits, lambda found: F.when(F.size(found) > 0, _once(pairs(found), place)).otherwise(none))
     return F.when(text.contains(needs) if len(needs) == 1 else text.rlike(f"[{needs}]"), searched).otherwise(none)
 
 
@@ -98,6 +146,17 @@ def _features(text: Column, before: Column) -> list[Column]:
     ]
 
 
+def _number_features(text: Column, before: Column) -> list[Column]:
+    """Of a number and the characters before it, in the order of NUMBER_FEATURES."""
+    sizes = F.transform(F.regexp_extract_all(text, F.lit("([0-9A-Z]+)"), 1), F.length)
+    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
+    return [
+        F.length(_digits(text)), F.size(sizes), F.array_max(sizes), F.array_min(sizes), text.startswith("("), text.rlike("^[A-Z]"), _luhn(text, 13),
+        before.rlike(CONTACT + r"[^0-9]*$"), before.rlike(ACCOUNT + r"[^0-9]*$"), text.rlike(r"^\(?0"),
+        count("-"), count("[.]"), count(r"\x20"), count("/"), text.rlike(r"(?<![0-9])(?:1[89]|20)[0-9]{2}(?![0-9])"),
+    ]
+
+
 def made_candidates(spark: SparkSession, rows: int = TRAINING_ROWS, seed: int = 1) -> DataFrame:
     """Invented candidates to learn from: ``text``, what stands ``before`` it, and ``secret`` (1 or 0)."""
     draw = lambda salt, n: F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), "id"), F.lit(n)).cast("int")
@@ -121,21 +180,54 @@ def made_candidates(spark: SparkSession, rows: int = TRAINING_ROWS, seed: int =
     return made.select("id", F.when(secret, pick(secrets, "s")).otherwise(pick(plain, "p")).alias("text"), before.alias("before"), secret.cast("double").alias("secret"))
 
 
-def _featured(rows: DataFrame) -> DataFrame:
-    named = rows.select("*", *(c.cast("double").alias(n) for n, c in zip(FEATURES, _features(F.col("text"), F.col("before")), strict=True)))
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(named)
+def made_numbers(spark: SparkSession, rows: int = TRAINING_ROWS, seed: int = 2) -> DataFrame:
+    """Invented numbers to learn from, in the columns of ``made_candidates``.
 
+    Some formats are personal wherever they stand, others only after a word that says so.
+    """
+    draw = lambda salt, n: F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), "id"), F.lit(n)).cast("int")
+    digits = lambda salt, n: F.lpad(F.pmod(F.xxhash64(F.lit(seed), F.lit(salt), "id"), F.lit(10**n)).cast("string"), n, "0")
+    pick = lambda options, salt: F.element_at(F.array(*options), draw(salt, len(options)) + 1)
+    # "#3" stands for three random digits.
+    shape = lambda form: F.concat(*(digits(f"{form}{i}", int(x[1:])) if x[0] == "#" else F.lit(x) for i, x in enumerate(form.split("|"))))
+    card = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(F.lit("37"), digits("card", 12), c.cast("string"))), lambda x: _luhn(x, 13))[0]
+    grouped = F.concat_ws(" ", F.substring(card, 1, 4), F.substring(card, 5, 6), F.substring(card, 11, 5))
+    year = F.concat(pick([F.lit("19"), F.lit("20")], "century"), digits("year", 2))
+    clear = [*map(shape, ("(|#3|) |#3|-|#4", "(|#3|)|#3|-|#4", "#3|-|#3|-|#4", "DE|#2| |#4| |#4| |#4| |#4| |#2", "FR|#18", "GB|#2| NWBK |#4| |#4| |#4| |#2")), grouped]
+    vague = [*map(shape, ("0|#2| |#7", "0|#3|/|#7", "0|#1| |#2| |#2| |#2| |#2", "#3| |#3| |#4", "#3|.|#3|.|#4", "#10", "0|#10", "00|#2| |#2| |#7", "#4| |#4| |#4")), card]
+    plain = [
+        *map(shape, ("#2| |#3| |#3", "#1|.|#3|.|#3|.|#3", "978-|#1|-|#2|-|#6|-|#1", "978|#10", "#8", "#10", "#12", "#15", "#16", "#1|.|#9", "#2|.|#7", "#2| |#2| |#2| |#2| |#2", "#3| |#3| |#3", "#4| |#4", "#4|-|#4", "#3|/|#3|/|#3")),
+        F.concat(year, F.lit("-05-1"), digits("day", 1)), F.concat(F.lit("12.05."), year), F.concat(year, F.lit("-"), year), F.concat(year, F.lit("-05-12 "), digits("hour", 2)), F.concat(year, F.lit("/"), year), F.concat(year, F.lit("0512103000")),
+    ]
+    private, which = F.col("id") % 2 == 0, draw("which", len(clear) + len(vague))
+    cues = [F.lit(x) for x in ("phone: ", "Tel. ", "call me at ", "mobile ", "card ", "account no. ", "IBAN: ", "Konto ", "fax ")]
+    others = [F.lit(x) for x in ("of the ", "", "in ", "und ", "No. ", "order ", "ISBN ", "(", "is ", "about ")]
+    text = F.when(private, F.element_at(F.array(*clear, *vague), which + 1)).otherwise(pick(plain, "plain"))
+    before = F.when(private & ((which >= len(clear)) | (draw("cue", 2) == 0)), pick(cues, "cues")).otherwise(pick(others, "others"))
+    return spark.range(0, rows, 1, 1).select("id", text.alias("text"), before.alias("before"), private.cast("double").alias("secret"))
 
-class SecretModel:
+
+class SpanModel:
     """Boosted trees as nested conditions, and the threshold that spares all but 1 in 500 plain candidates."""
 
     def __init__(self, trees: list, threshold: float) -> None:
         self.trees, self.threshold = trees, threshold
 
     @classmethod
-    def fit(cls, spark: SparkSession) -> SecretModel:
-        rows = _featured(made_candidates(spark)).cache()
-        model = GBTClassifier(labelCol="secret", maxIter=8, maxDepth=3, seed=1).fit(rows.where("id % 4 < 2"))
+    def secrets(cls, spark: SparkSession) -> SpanModel:
+        return cls.fit(made_candidates(spark), FEATURES, _features)
+
+    @classmethod
+    def numbers(cls, spark: SparkSession) -> SpanModel:
+        return cls.fit(made_numbers(spark), NUMBER_FEATURES, _number_features, 20)
+
+    @classmethod
+    def fit(cls, made: DataFrame, names: list[str], features: Callable[[Column, Column], list[Column]], trees: int = 8) -> SpanModel:
+        """Learn from half of the ``made`` candidates, and set the threshold by the other half."""
+        values = features(F.col("text"), F.col("before"))
+        named = made.select("*", *(c.cast("double").alias(n) for n, c in zip(names, values, strict=True)))
+        rows = VectorAssembler(inputCols=names, outputCol="features").transform(named).cache()
+        model = GBTClassifier(labelCol="secret", maxIter=trees, maxDepth=3, seed=1).fit(rows.where("id % 4 < 2"))
         score = vector_to_array("rawPrediction")[1]
         rest = model.transform(rows.where("id % 4 >= 2 and secret = 0")).select(score.alias("score"))
         threshold = rest.agg(F.percentile("score", F.lit(0.998))).first()[0]
@@ -147,8 +239,8 @@ class SecretModel:
             split = node.split()
             return split.featureIndex(), split.threshold(), walk(node.leftChild()), walk(node.rightChild())
 
-        trees = [(weight, walk(tree._call_java("rootNode"))) for weight, tree in zip(model.treeWeights, model.trees, strict=True)]
-        return cls(trees, max(threshold, 0.0))
+        walked = [(weight, walk(tree._call_java("rootNode"))) for weight, tree in zip(model.treeWeights, model.trees, strict=True)]
+        return cls(walked, max(threshold, 0.0))
 
     def score(self, features: Column) -> Column:
         """Of an array of feature values."""
@@ -161,57 +253,58 @@ class SecretModel:
         return reduce(lambda a, b: a + b, (F.lit(weight) * tree(root) for weight, root in self.trees))
 
 
-def _secrets(text: Column, model: SecretModel, taken: list[Column]) -> Column:
-    """Candidates above the threshold that overlap neither a taken span nor a better candidate.
+def _likely(found: Column, model: SpanModel, features: Callable[[Column, Column], list[Column]]) -> Column:
+    """The spans of ``found`` that the model scores above its threshold."""
+    scored = F.transform(found, lambda x: F.struct(
+        x["start"].alias("start"), x["end"].alias("end"), F.array(*(f.cast("double") for f in features(x["text"], x["before"]))).alias("features"),
+    ))
+    return F.transform(F.filter(scored, lambda x: model.score(x["features"]) > model.threshold), _span)
 
-    The value after a cue is better than any run that it meets, which may be only a part of it.
-    """
-    runs = _matches(text, RUN, "0-9")
+
+def _span(x: Column) -> Column:
+    return F.struct(x["start"].alias("start"), x["end"].alias("end"))
+
+
+def _named_secrets(text: Column) -> Column:
+    """Values after words like ``token =``."""
     values = _matches(text, rf"""(?<=[:=]["'\x20]{{0,3}}){VALUE}""", ":=")
-    near = lambda x: F.substring(text, F.greatest(x["start"] - 19, F.lit(1)), F.least(x["start"], F.lit(20)))
-    cued = F.filter(values, lambda x: near(x).rlike(CUE + r"""["']?\s*[:=]\s*["']?$"""))
-    marked = lambda found, cue: F.transform(found, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["text"].alias("text"), F.lit(cue).alias("cued")))
-    scored = F.transform(F.concat(marked(runs, 0), marked(cued, 1)), lambda x: F.struct(
-        x["start"].alias("start"), x["end"].alias("end"), x["cued"].alias("cued"), F.array(*(f.cast("double") for f in _features(x["text"], near(x)))).alias("features"),
-    ))
-    scored = F.transform(scored, lambda x: F.struct(model.score(x["features"]).alias("score"), x["start"].alias("start"), x["end"].alias("end"), x["cued"].alias("cued")))
-    good = F.array_distinct(F.filter(scored, lambda x: x["score"] > model.threshold))
-    meets = lambda x, y: (x["start"] < y["end"]) & (y["start"] < x["end"])
-    free = F.filter(good, lambda x: ~reduce(lambda a, b: a | b, (F.exists(t, lambda y: meets(x, y)) for t in taken)))
-    # One left-to-right pass keeps the better of two overlapping candidates.
-    none = F.expr("cast(array() as array<struct<start:int,end:int,rank:struct<cued:int,score:double>>>)")
-    ordered = F.array_sort(F.transform(free, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), F.struct(x["cued"].alias("cued"), x["score"].alias("score")).alias("rank"))))
+    return F.filter(values, lambda x: x["before"].rlike(CUE + r"""["']?\s*[:=]\s*["']?$"""))
 
-    def add(done: Column, x: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        return F.when(last.isNull() | (last["end"] <= x["start"]), F.concat(done, F.array(x))).when(
-            x["rank"] > last["rank"], F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(x))
-        ).otherwise(done)
 
-    return F.aggregate(ordered, none, add)
+def _long_numbers(text: Column) -> Column:
+    """Numbers with as many digits as phone, card and account numbers have."""
+    short = lambda x: F.length(x) <= 2 * NUMBER_DIGITS[1]
+    return F.filter(_matches(text, NUMBER, "0-9"), lambda x: short(x["text"]) & F.length(_digits(x["text"])).between(*NUMBER_DIGITS))
 
 
-def find_personal_data(docs: DataFrame, model: SecretModel) -> DataFrame:
+def find_personal_data(docs: DataFrame, secrets: SpanModel, numbers: SpanModel) -> DataFrame:
     """``docs`` with ``found``: an array of spans (start, end; characters, end exclusive) for each kind.
 
-    A null text counts as empty. A match of a strict format that fails its check is dropped whole. Every
-    row is kept, repeated ones too; a column named ``found`` is replaced.
+    The kinds are those of the strict formats, ``secret``, and ``number`` for phone, card and account numbers in
+    looser formats. A null text counts as empty. A match of a strict format that fails its check is dropped
+    whole. Every row is kept, repeated ones too; a column named ``found`` is replaced.
     """
     docs = docs.drop("found")
     text = F.coalesce(F.col("text"), F.lit(""))
 
     def checked(pattern: str, needs: str, good: Callable[[Column], Column]) -> Column:
-        return F.filter(_matches(text, pattern, needs), lambda x: good(x["text"]))
-
-    def spans(x: Column) -> Column:
-        return F.struct(x["start"].alias("start"), x["end"].alias("end"))
-
-    def all_kinds(strict: Column) -> Column:
-        secrets = _secrets(text, model, [strict[kind] for kind in KINDS])
-        return F.struct(*(F.transform(strict[kind], spans).alias(kind) for kind in KINDS), F.transform(secrets, spans).alias("secret"))
-
-    strict = F.struct(*(checked(*rule).alias(kind) for kind, rule in KINDS.items()))
-    return docs.withColumn("found", _once(strict, all_kinds))
+        return F.transform(F.filter(_matches(text, pattern, needs), lambda x: good(x["text"])), _span)
+
+    # One column after the other, since each is named more than once in the next. Of spans that meet, the strict
+    # one stays, then the named secret, which a run may hold only a part of.
+    spans = docs.select("*", *(checked(*rule).alias(f"__{kind}") for kind, rule in KINDS.items()))
+    spans = spans.select(
+        "*", F.concat(*(f"__{kind}" for kind in KINDS)).alias("__taken"),
+        _likely(_named_secrets(text), secrets, _features).alias("__named"),
+        _likely(_matches(text, RUN, "0-9"), secrets, _features).alias("__run"),
+        _likely(_long_numbers(text), numbers, _number_features).alias("__number"),
+    )
+    for kind in ("__named", "__run", "__number"):
+        spans = spans.withColumn(kind, _apart(F.col(kind), F.col("__taken")))
+        spans = spans.withColumn("__taken", F.concat("__taken", kind))
+    secret = F.array_sort(F.concat("__named", "__run"))
+    found = F.struct(*(F.col(f"__{kind}").alias(kind) for kind in KINDS), secret.alias("secret"), F.col("__number").alias("number"))
+    return spans.select(*(docs[c] for c in docs.columns), found.alias("found"))
 
 
 def _listed(kinds: list[str]) -> Column:
@@ -224,9 +317,10 @@ def _listed(kinds: list[str]) -> Column:
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data and secrets of every document: counts, all spans, and a digest of the strict ones."""
-    found = find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"), SecretModel.fit(spark))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, SpanModel.secrets(spark), SpanModel.numbers(spark))
     strict = list(KINDS)
     return found.select(
         "doc_id", *(F.size(f"found.{k}").cast("bigint").alias(f"n_{k}") for k in strict),
-        F.sha2(_listed(strict).cast("binary"), 256).alias("base_sha256"), _listed([*strict, "secret"]).alias("spans"),
+        F.sha2(_listed(strict).cast("binary"), 256).alias("base_sha256"), _listed([*strict, "secret", "number"]).alias("spans"),
     )

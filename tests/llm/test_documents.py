@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from array import array
 
@@ -260,26 +261,55 @@ def test_strict_personal_data_matches_python(spark):
     bits = ["@", ".", "a", "b.c", "+", "1", "4111 1111 1111 1111", "-", " ", "😀", "é", "(", ")", "255", "256", "+1 555 123 4567", "x@y.z", "1.2.3.4", "%", "\n"]
     texts = [None, "", "a" * 50_000 + "@", "1" * 50_000] + ["".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(400)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
-    none = personal_data.SecretModel([(1.0, -1.0)], 0.0)
-    for row in personal_data.find_personal_data(docs, none).collect():
+    none = personal_data.SpanModel([(1.0, -1.0)], 0.0)
+    for row in personal_data.find_personal_data(docs, none, none).collect():
         for kind, pattern in FORMATS.items():
             want = [m.span() for m in re.finditer(pattern, row.text or "") if _valid(kind, m[0])]
             assert [tuple(s) for s in row.found[kind]] == want, (kind, row.text)
 
 
-def test_secrets_are_told_from_words(spark):
+@pytest.fixture(scope="module")
+def models(spark):
+    return personal_data.SpanModel.secrets(spark), personal_data.SpanModel.numbers(spark)
+
+
+def test_secrets_are_told_from_words(spark, models):
     key = f"{zlib.crc32(b'x'):08x}9f3b7c1d5e" * 2
     # Made-up credentials and plain text.
     rows = [(1, f'the token = "{key}" ends'), (2, "Donaudampfschifffahrtsgesellschaft 12 und mehr"), (3, "1234567890123456 ok")]
-    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), personal_data.SecretModel.fit(spark))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), *models)
     assert {r.doc_id: [r.text[a:b] for a, b in r.found.secret] for r in found.collect()} == {1: [key], 2: [], 3: []}
 
 
-def test_long_secrets_are_found_whole(spark):
+def test_long_secrets_are_found_whole(spark, models):
     rng = random.Random(13)
     # Made-up signatures and a signed token.
     made = ["".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n)) for n in (342, 1600, 40, 400, 342)]
     secrets = [made[0], made[1], ".".join(made[2:])]
     rows = [(0, f"signed {secrets[0]} here"), (1, f'key: "{secrets[1]}" ends'), (2, f"token={secrets[2]} ends"), (3, "-" * 2000 + "1")]
-    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), personal_data.SecretModel.fit(spark))
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"), *models)
     assert {r.doc_id: [r.text[a:b] for a, b in r.found.secret] for r in found.collect()} == {0: secrets[:1], 1: secrets[1:2], 2: secrets[2:], 3: []}
+
+
+def test_numbers_are_told_apart_by_format_and_context(spark, models):
+    # Made-up phone, card and account numbers, and what each text should yield.
+    private = {
+        "reach us at (017) 555-7713 today": "(017) 555-7713", "or 555-017-7713.": "555-017-7713", "Tel. 030 1234567 ok": "030 1234567",
+        "paid with card 378282246310005 then": "378282246310005", "the card 3782 822463 10005 is": "3782 822463 10005",
+        "IBAN: DE89 3704 0044 0532 0130 00, thanks": "DE89 3704 0044 0532 0130 00", "to GB29 NWBK 6016 1331 9268 19 now": "GB29 NWBK 6016 1331 9268 19",
+    }
+    plain = ["on 2024-05-12 and 12.05.2024", "from 1998-2004 on", "some 12 345 678 people", "ISBN 978-3-16-148410-0", "pi is 3.14159265", "id 1234567890123456 ok", "+1 (017) 555-7713"]
+    docs = spark.createDataFrame([(x,) for x in [*private, *plain]], "text string")
+    found = {r.text: [r.text[a:b] for a, b in r.found.number] for r in personal_data.find_personal_data(docs, *models).collect()}
+    assert found == {x: [y] for x, y in private.items()} | {x: [] for x in plain}
+
+
+def test_long_texts_full_of_matches_take_seconds(spark, models):
+    # Invented texts of a megabyte: short numbers, addresses, and keys that each meet a strict span.
+    texts = ["12, " * 250_000, "1.2.3.4 " * 125_000, "a1b2c3d4e5f6a7b8c9@x.yz " * 40_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    began = time.monotonic()
+    found = {r.doc_id: r.found for r in personal_data.find_personal_data(docs, *models).collect()}
+    assert time.monotonic() - began < 60
+    assert [len(found[0].card), len(found[1].ip), len(found[2].email), len(found[2].secret)] == [0, 125_000, 40_000, 0]
+    assert found[1].ip[-1] == (999_992, 999_999)
