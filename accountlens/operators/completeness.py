@@ -18,14 +18,17 @@ def asked_keys(accounts: DataFrame) -> DataFrame:
     return found.select("session_id", "kind", "account_key").distinct()
 
 
-def first_answers(responses: DataFrame) -> DataFrame:
+def answer_facts(body: Column, endpoint: Column) -> tuple[Column, Column]:
+    """All that counts of a reply's body: whether it is valid, and its text if it names the account of a vanity name."""
+    return J.parse_body(body).isNotNull().alias("valid"), F.when(endpoint == VANITY_ENDPOINT, body).alias("body")
+
+
+def first_answers(replies: DataFrame) -> DataFrame:
     """The earliest valid reply to each lookup; of equal times the least body counts.
 
-    Only the replies to vanity names keep their body, which names the account.
+    ``replies`` have their ``answer_facts`` in place of the whole body.
     """
-    body = F.when(F.col("endpoint") == VANITY_ENDPOINT, F.col("body"))
-    valid = responses.where(J.parse_body(F.col("body")).isNotNull())
-    return earliest(valid.select("session_id", "endpoint", "request_key", "fetched_at", body.alias("body")))
+    return earliest(replies.where("valid"))
 
 
 def earliest(answers: DataFrame) -> DataFrame:

@@ -25,10 +25,14 @@ CLOCK = "seen timestamp"
 
 
 def landed_events(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    """Rows of the three landed tables as one stream, each as the column named for its table."""
+    """Rows of the three landed tables as one stream, each as the column named for its table.
+
+    A batch is read several times, so it holds what counts of each reply and not the bodies, which are
+    nearly all of the input.
+    """
     columns = {
         "manifests": ["session_id", "landed_at"], "accounts": ["session_id", "input"],
-        "responses": ["session_id", "endpoint", "request_key", "fetched_at", "body"],
+        "responses": ["session_id", "endpoint", "request_key", "fetched_at", *C.answer_facts(F.col("body"), F.col("endpoint"))],
     }
     streams = [read_stream(spark, tables_dir, table, max_files).select(F.struct(*names).alias(table)) for table, names in columns.items()]
     first, second, third = streams

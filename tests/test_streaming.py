@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from accountlens.plans.ingest import ingest_session
 from accountlens.schemas import TABLES
 from accountlens.streaming.alerts import account_alerts, account_alerts_stream
-from accountlens.streaming.completeness import run_completeness, run_completeness_stream
+from accountlens.streaming.completeness import landed_events, run_completeness, run_completeness_stream
 from accountlens.streaming.counters import latest_counters, run_counters_stream
 from accountlens.streaming.incremental import incremental_ingest, run_incremental_ingest
 from comparison import data_dir
@@ -129,3 +129,15 @@ def test_a_complete_run_is_reported_before_its_deadline(spark):
     assert [(rows[i].outcome, rows[i].closed_at, rows[i].settled) for i in (2, 3)] == [("timed_out", ts(1450), 1), ("timed_out", ts(1740), 1)]
     steps = {r.session_id: r.step for r in spark.read.parquet(f"{state}/reports").collect()}
     assert steps[1] < steps[2] == steps[3]
+
+
+def test_batches_of_landed_events_hold_no_long_bodies(spark):
+    # Made-up replies: one long, one cut off in the middle, and one that names an account.
+    named = '{"response": {"success": 1, "steamid": "7"}}'
+    bodies = {"games": '{"x": "' + "y" * 100_000 + '"}', "level": '{"x": ', "vanity": named}
+    tables = write_tables(spark, responses=[(1, endpoint, "7", 200, body, ts()) for endpoint, body in bodies.items()])
+    out = tempfile.mkdtemp(prefix="accountlens-events-")
+    stream = landed_events(spark, tables).writeStream.option("checkpointLocation", f"{out}/state").trigger(availableNow=True)
+    stream.start(f"{out}/rows", format="parquet").awaitTermination()
+    rows = [r.responses for r in spark.read.parquet(f"{out}/rows").collect()]
+    assert {r.endpoint: (r.valid, r.body) for r in rows} == {"games": (True, None), "level": (False, None), "vanity": (True, named)}
