@@ -97,7 +97,12 @@ def written_attempts(
     Every later step reads the written attempts, so the replies are decoded once and a
     lost executor recomputes from the written files, not from the raw replies.
     """
-    sinks.write_by_run(manifested_attempts(t, runs, game_price, item_price), out_dir, "attempts", "session_id", ATTEMPTS)
+    return write_attempts(spark, manifested_attempts(t, runs, game_price, item_price), out_dir)
+
+
+def write_attempts(spark: SparkSession, attempts: DataFrame, out_dir: str) -> DataFrame:
+    """Write attempts split by run and read them back."""
+    sinks.write_by_run(attempts, out_dir, "attempts", "session_id", ATTEMPTS)
     return sinks.read_written(spark, out_dir, "attempts", ATTEMPTS)
 
 

@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.config import scratch_location
 from accountlens.functions.numbers import money_total
 from accountlens.functions.strings import first_chars
 from accountlens.operators import attempts as A
@@ -16,6 +17,7 @@ from accountlens.operators.identify import identify, resolve_vanity
 from accountlens.operators.maintain import snapshot_defaults, with_defaults
 from accountlens.plans.ingest import landed_runs, manifested_attempts
 from accountlens.schemas import GAME_PRICE, ITEM_PRICE, LOOKUP_ENDPOINTS, VANITY_ENDPOINT
+from accountlens.sources import sinks
 from accountlens.sources.landed import distinct_accounts, latest_responses, replies_by_key
 from accountlens.sources.tables import Tables
 
@@ -192,6 +194,17 @@ def manifested_lookups(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     return runs, accounts, vanity, replies_by_key(responses, LOOKUP_ENDPOINTS)
 
 
+def written_lookups(spark: SparkSession, inputs: DataFrame, replies: DataFrame) -> DataFrame:
+    """The decoded lookups of identified inputs, written once and read back.
+
+    Spark moves a filter on decoded values down to the raw replies, where each value that it names
+    parses the body again. On written values it costs nothing, and every later step can share them.
+    """
+    found = A.lookups(A.lookup_keys(inputs), replies)
+    path = sinks.write_table(found, scratch_location(spark, "lookups"), "lookups")
+    return spark.read.schema(found.schema).parquet(path)
+
+
 def lookup_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per manifested run and endpoint: lookups, and how many were answered, failed or got no reply.
 
@@ -206,4 +219,4 @@ def lookup_health(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The history of each account's name, country, avatar and link, of which profiles keep only the latest."""
     runs, accounts, vanity, replies = manifested_lookups(spark, tables_dir)
-    return L.profile_versions(A.lookups(A.lookup_keys(A.identified_inputs(accounts, vanity)), replies), runs)
+    return L.profile_versions(written_lookups(spark, A.identified_inputs(accounts, vanity), replies), runs)

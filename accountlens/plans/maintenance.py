@@ -12,7 +12,7 @@ from accountlens.functions.numbers import money_total
 from accountlens.operators import attempts as A
 from accountlens.operators import maintain as M
 from accountlens.operators import summary as S
-from accountlens.plans.ingest import landed_runs, manifested_attempts, written_attempts
+from accountlens.plans.ingest import landed_runs, manifested_attempts, write_attempts, written_attempts
 from accountlens.schemas import PARSE_SESSIONS, PROFILE_SNAPSHOTS, STORED_TABLES, TABLES
 from accountlens.sources import sinks
 from accountlens.sources.tables import Tables, read_table, table_exists, table_path
@@ -57,15 +57,17 @@ def upsert_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.upsert_profiles(t.profiles, A.successes(attempts))
 
 
-def upsert_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+def upsert_snapshots(spark: SparkSession, tables_dir: str, attempts: DataFrame | None = None) -> DataFrame:
     """Snapshots after the successful attempts of the manifested runs.
 
     The attempts and the profiles after the upsert are each written once and read back,
-    so the snapshot step reads fixed ids instead of recomputing the upsert.
+    so the snapshot step reads fixed ids instead of recomputing the upsert. ``attempts`` are
+    those of the manifested runs, if the caller has built them already.
     """
     t = Tables(spark, tables_dir)
     folder = scratch_location(spark, "upsert")
-    successes = A.successes(written_attempts(spark, t, landed_runs(t), folder))
+    attempts = manifested_attempts(t, landed_runs(t)) if attempts is None else attempts
+    successes = A.successes(write_attempts(spark, attempts, folder))
     sinks.write_table(M.upsert_profiles(t.profiles, successes), folder, "profiles", TABLES["profiles"])
     profiles_after = sinks.read_written(spark, folder, "profiles", TABLES["profiles"])
     return M.upsert_snapshots(t.profile_snapshots, profiles_after, successes)

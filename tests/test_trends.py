@@ -14,7 +14,7 @@ from helpers import money, ts, write_tables
 from pyspark.sql import functions as F
 
 from accountlens.operators.account_series import kept_points, segment_starts
-from accountlens.plans import history, trends, upkeep
+from accountlens.plans import history, landed, trends, upkeep
 from accountlens.schemas import TABLES
 from accountlens.sources.tables import read_table
 from comparison import data_dir
@@ -175,3 +175,10 @@ def test_trends_of_empty_tables(spark):
     for job in (trends.fill_outages, trends.account_shifts, trends.history_thumbnails, trends.account_retention, trends.shared_accounts, trends.countries_at_run, upkeep.refresh_summaries):
         assert job(spark, empty).collect() == []
     assert [(r.keys, r.rows) for r in upkeep.cluster_history(spark, empty).collect()] == [(0, 0), (0, 0)]
+
+
+@pytest.mark.parametrize("job", [trends.countries_at_run, landed.profile_versions])
+def test_replies_are_decoded_once(spark, sf001, job):
+    # What is left to do reads decoded values, and no raw replies.
+    files = job(spark, sf001).inputFiles()
+    assert files and not any("responses.parquet" in f for f in files)
